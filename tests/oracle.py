@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pandas as pd
@@ -17,13 +18,15 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
@@ -34,8 +37,20 @@ def rows_of(pdf: pd.DataFrame, columns):
     return out
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 4)
+    if isinstance(x, tuple):
+        return tuple(_sortable(y) for y in x)
+    return x
+
+
 def sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    """Non-float columns first, then floats rounded, so tiny float noise does
+    not change the pairing of rows."""
+    exact = [x for x in row if not isinstance(x, float)]
+    floats = [x for x in row if isinstance(x, float)]
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in exact + floats)
 
 
 def assert_matches_sql(df, sql: str, folder: str, rel=1e-6):
@@ -49,7 +64,14 @@ def assert_matches_sql(df, sql: str, folder: str, rel=1e-6):
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
     for a, b in zip(g, w):
         for x, y, name in zip(a, b, columns):
-            if isinstance(x, float) or isinstance(y, float):
+            if isinstance(x, tuple) and isinstance(y, tuple):
+                assert len(x) == len(y), f"{name}: {x} vs {y}"
+                for xe, ye in zip(x, y):
+                    if isinstance(xe, float) or isinstance(ye, float):
+                        assert xe is not None and ye is not None and math.isclose(xe, ye, rel_tol=rel, abs_tol=1e-6), f"{name}: {x} vs {y}"
+                    else:
+                        assert xe == ye, f"{name}: {x} vs {y}"
+            elif isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, f"{name}: {x} vs {y} in {a} / {b}"
                 else:
