@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 
 import pandas as pd
@@ -15,6 +16,8 @@ def _norm(v):
         return None
     if hasattr(v, "item") and not hasattr(v, "__len__"):
         v = v.item()
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -55,12 +58,14 @@ def sort_key(row):
 
 def assert_matches_sql(df, sql: str, folder: str, rel=1e-6):
     columns = df.columns
-    got = df.toPandas()
+    got = [tuple(_norm(x) for x in r) for r in df.collect()]
     con = duck_for(folder)
-    want = con.execute(sql).fetchdf()
-    assert list(want.columns) == columns, f"columns differ: {list(want.columns)} vs {columns}"
-    g = sorted(rows_of(got, columns), key=sort_key)
-    w = sorted(rows_of(want, columns), key=sort_key)
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert names == columns, f"columns differ: {names} vs {columns}"
+    want = [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+    g = sorted(got, key=sort_key)
+    w = sorted(want, key=sort_key)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
     for a, b in zip(g, w):
         for x, y, name in zip(a, b, columns):
