@@ -34,6 +34,7 @@ from ledgerfold.operators.models import (
     save_pipeline,
     string_columns,
 )
+from ledgerfold.operators.neighbors import knn
 from ledgerfold.operators.splits import stratified_folds
 from ledgerfold.plans.applicants import default_folds
 from ledgerfold.plans.credit import feature_matrix, kept_applicants
@@ -455,3 +456,91 @@ def hyperparameter_search(applicants: DataFrame, trials: int = 6, k: int = 3, se
 def default_hyperparameter_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hyperparameter_search(Tables(spark, sf_dir).applicants)
 
+
+
+# ---------------------------------------------------------------- neighbours
+
+KNN_COLUMNS = ["ext_source_2", "amt_credit", "days_birth"]
+
+
+def knn_target(applicants: DataFrame, cols: list[str] = KNN_COLUMNS, k: int = 5) -> DataFrame:
+    """Mean target of the k nearest training applicants (standardised with
+    training statistics) for every test applicant with all columns present."""
+    complete = applicants.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols)))
+    train = complete.where(F.col(LABEL).isNotNull())
+    stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+
+    def scale(df: DataFrame) -> DataFrame:
+        return df.select(KEY, LABEL, *[((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0)).alias(c)
+                                       for c in cols])
+
+    ref = scale(train)
+    queries = scale(complete.where(F.col(LABEL).isNull()))
+    nb = knn(ref, queries, KEY, cols, k, value_col=LABEL)
+    return nb.select(
+        KEY,
+        F.aggregate("neighbors", F.lit(0.0), lambda acc, n: acc + n["value"]) / F.size("neighbors"),
+        F.col("neighbors")[k - 1]["dist"],
+    ).toDF(KEY, "knn_mean", "kth_distance")
+
+
+def applicant_knn_target(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return knn_target(Tables(spark, sf_dir).applicants)
+
+
+APPLICANT_KNN_TARGET_SQL = """
+WITH c AS (SELECT * FROM applicants WHERE ext_source_2 IS NOT NULL AND amt_credit IS NOT NULL AND days_birth IS NOT NULL),
+s AS (SELECT avg(ext_source_2) m1, stddev_pop(ext_source_2) s1, avg(amt_credit) m2, stddev_pop(amt_credit) s2,
+             avg(days_birth) m3, stddev_pop(days_birth) s3 FROM c WHERE target IS NOT NULL),
+z AS (SELECT sk_id_curr, target, (ext_source_2 - m1) / s1 a, (amt_credit - m2) / s2 b, (days_birth - m3) / s3 d FROM c, s),
+p AS (
+  SELECT q.sk_id_curr qid, r.target, sqrt((q.a - r.a) ^ 2 + (q.b - r.b) ^ 2 + (q.d - r.d) ^ 2) dist,
+    row_number() OVER (PARTITION BY q.sk_id_curr ORDER BY sqrt((q.a - r.a) ^ 2 + (q.b - r.b) ^ 2 + (q.d - r.d) ^ 2), r.sk_id_curr) rn
+  FROM z q, z r WHERE q.target IS NULL AND r.target IS NOT NULL
+)
+SELECT qid sk_id_curr, avg(target) knn_mean, max(dist) kth_distance FROM p WHERE rn <= 5 GROUP BY qid
+"""
+
+
+def smote(applicants: DataFrame, cols: list[str] = KNN_COLUMNS, k: int = 5, seed: int = 0) -> DataFrame:
+    """Synthetic defaulted applicants between each defaulted training row and
+    one of its k nearest defaulted neighbours (standardised space), enough
+    to bring the classes to equal size. Columns come back in original units."""
+    from ledgerfold.functions.hashing import seeded_hash, seeded_uniform
+
+    complete = applicants.where(F.col(LABEL).isNotNull() & F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols)))
+    sizes = {r[LABEL]: r["count"] for r in complete.groupBy(LABEL).count().collect()}
+    n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
+    need = max(n0 - n1, 0)
+    minority = complete.where(F.col(LABEL) == 1)
+    if need == 0 or n1 < 2:
+        return minority.limit(0).select(F.lit(None).cast("bigint").alias("synthetic_id"), KEY,
+                                        F.lit(None).cast("bigint").alias("neighbour_id"), *cols, LABEL)
+    stats = minority.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
+    z = minority.select(KEY, *[((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0)).alias(c) for c in cols])
+    nb = knn(z, z, KEY, cols, k, exclude_self=True)
+    per_row, extra = divmod(need, n1)
+    ranked = positions_by_hash(minority.select(KEY), seed)
+    copies = F.lit(per_row) + F.when(F.col("_pos") < extra, 1).otherwise(0)
+    plan = ranked.select(KEY, F.explode(F.sequence(F.lit(1), copies)).alias("_j")).where(copies > 0)
+    orig = minority.select(KEY, *[F.col(c).cast("double").alias(c) for c in cols])
+    j = plan.join(nb, KEY).join(orig, KEY)
+    pick = (F.pmod(seeded_hash(seed, KEY, "_j"), F.size("neighbors"))).cast("int")
+    j = j.withColumn("neighbour_id", F.get(F.col("neighbors"), pick)["id"]).withColumn("_u", seeded_uniform(seed + 1, KEY, "_j"))
+    other = orig.select(F.col(KEY).alias("neighbour_id"), *[F.col(c).alias(f"_n_{c}") for c in cols])
+    j = j.join(other, "neighbour_id")
+    return j.select(
+        (F.col(KEY) * 1000 + F.col("_j")).alias("synthetic_id"), KEY, "neighbour_id",
+        *[(F.col(c) + F.col("_u") * (F.col(f"_n_{c}") - F.col(c))).alias(c) for c in cols],
+        F.lit(1).alias(LABEL),
+    )
+
+
+def positions_by_hash(df: DataFrame, seed: int) -> DataFrame:
+    from ledgerfold.operators.splits import positions
+
+    return positions(df, KEY, seed)
+
+
+def applicant_smote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return smote(Tables(spark, sf_dir).applicants)
