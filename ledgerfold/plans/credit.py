@@ -335,9 +335,13 @@ FROM u GROUP BY sk_id_curr
 """
 
 
-def instalment_rollup(inst: DataFrame, horizon: int = 1100) -> DataFrame:
+def instalment_rollup(inst: DataFrame, horizon: int = 1100, with_trend: bool = False) -> DataFrame:
     """Paid share, shortfall and lateness of instalments due in the last
-    ``horizon`` days, with 400- and 800-day lateness variants."""
+    ``horizon`` days, with 400- and 800-day lateness variants.
+
+    With ``with_trend`` the same aggregation also returns the lateness
+    slopes of ``instalment_trend`` (``regr_slope`` skips rows without a
+    payment day), so the table is scanned and shuffled once."""
     kept = inst.where((F.col("days_instalment") >= -horizon) & F.col("sk_id_curr").isNotNull())
     late = F.col("days_entry_payment") - F.col("days_instalment")
     dpd = F.greatest(late, F.lit(0.0))
@@ -352,6 +356,8 @@ def instalment_rollup(inst: DataFrame, horizon: int = 1100) -> DataFrame:
         .alias("perc"),
         (F.col("amt_instalment") - F.col("amt_payment")).alias("diff"),
         dpd.alias("dpd"),
+        F.col("days_entry_payment").alias("_x"),
+        F.greatest(late, F.lit(0.0)).alias("_late"),
         dbd.alias("dbd"),
         F.when(F.col("days_instalment") >= -400, dpd).otherwise(0.0).alias("dpd_400"),
         F.when(F.col("days_instalment") >= -800, dpd).otherwise(0.0).alias("dpd_800"),
@@ -369,6 +375,8 @@ def instalment_rollup(inst: DataFrame, horizon: int = 1100) -> DataFrame:
         F.coalesce(F.sum("diff"), F.lit(0.0)).alias("diff_sum"),
         F.var_samp("diff").alias("diff_var"),
         F.coalesce(F.sum("amt_payment"), F.lit(0.0)).alias("paid_sum"),
+        *([F.regr_slope("_late", "_x").alias("dpd_slope"), F.regr_slope("_x", "_late").alias("reverse_slope")]
+          if with_trend else []),
     )
 
 
@@ -494,8 +502,7 @@ def feature_matrix(t: Tables) -> DataFrame:
         _prefixed(bureau_month_rollup(t.bureau_loans, t.bureau_months), "bm_"),
         _prefixed(prior_application_rollup(t.prior_applications), "prev_"),
         _prefixed(balance_month_rollup(t.balance_months), "bal_"),
-        _prefixed(instalment_rollup(t.instalments), "ins_"),
-        _prefixed(instalment_trend(t.instalments).drop("n"), "ins_"),
+        _prefixed(instalment_rollup(t.instalments, with_trend=True), "ins_"),
     ]
     wide = raw.join(base, "sk_id_curr", "left")
     for block in blocks:
