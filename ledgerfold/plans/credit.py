@@ -13,6 +13,8 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -519,3 +521,38 @@ def feature_matrix(t: Tables) -> DataFrame:
 
 def applicant_feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feature_matrix(Tables(spark, sf_dir))
+
+
+# Contract states of monthly balance rows, each counted in its own column;
+# any other value is counted under ``other``.
+BALANCE_STATUSES = ["Active", "Completed", "Demand", "Returned to the store", "Signed"]
+
+
+def balance_status_rollup(balance: DataFrame, statuses=BALANCE_STATUSES) -> DataFrame:
+    """Monthly balance rows per contract status for each applicant, zero
+    filled, in one conditional aggregation (exact repeats count once)."""
+    rows = balance.distinct().where(F.col("sk_id_curr").isNotNull())
+    status = F.col("name_contract_status")
+    names = [re.sub(r"[^a-z0-9]+", "_", s.lower()).strip("_") for s in statuses]
+    counts = [F.count_if(status == s).alias(n) for s, n in zip(statuses, names)]
+    other = F.count_if(~F.coalesce(status.isin(statuses), F.lit(False))).alias("other")
+    agg = rows.groupBy("sk_id_curr").agg(F.count(F.lit(1)).alias("months"), *counts, other)
+    return agg.withColumn("completed_share", F.col("completed") / F.col("months"))
+
+
+def balance_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return balance_status_rollup(Tables(spark, sf_dir).balance_months)
+
+
+BALANCE_STATUS_COUNTS_SQL = """
+SELECT sk_id_curr, count(*) "months",
+  count(*) FILTER (WHERE name_contract_status = 'Active') active,
+  count(*) FILTER (WHERE name_contract_status = 'Completed') completed,
+  count(*) FILTER (WHERE name_contract_status = 'Demand') demand,
+  count(*) FILTER (WHERE name_contract_status = 'Returned to the store') returned_to_the_store,
+  count(*) FILTER (WHERE name_contract_status = 'Signed') signed,
+  count(*) FILTER (WHERE name_contract_status IS NULL OR name_contract_status NOT IN
+    ('Active', 'Completed', 'Demand', 'Returned to the store', 'Signed')) other,
+  count(*) FILTER (WHERE name_contract_status = 'Completed') / count(*) completed_share
+FROM (SELECT DISTINCT * FROM balance_months) WHERE sk_id_curr IS NOT NULL GROUP BY sk_id_curr
+"""

@@ -12,6 +12,7 @@ CASES = [
     (credit.instalment_payment_features, credit.INSTALMENT_PAYMENT_FEATURES_SQL),
     (credit.instalment_lateness_trend, credit.INSTALMENT_LATENESS_TREND_SQL),
     (credit.credit_key_coverage, credit.CREDIT_KEY_COVERAGE_SQL),
+    (credit.balance_status_counts, credit.BALANCE_STATUS_COUNTS_SQL),
 ]
 
 
