@@ -90,3 +90,26 @@ def ordered_running(
         out = out.withColumn(n, F.col(f"_off_{n}") + F.col(f"_r_{n}"))
     drop = ["_part", "_inner", "_off_n"] + [f"_v_{n}" for n in sums] + [f"_r_{n}" for n in sums] + [f"_off_{n}" for n in sums]
     return out.drop(*drop)
+
+
+def grouped_running_sum(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: Column, out_col: str,
+) -> DataFrame:
+    """Inclusive running sum of ``value`` within each group, in the given
+    order (which must be total within a group).
+
+    A global sort by (group, order) spreads even a very large group over
+    many partitions; the group's starting offset is the smallest
+    "running total before the row" among its rows, a plain aggregation.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    run = ordered_running(
+        df.withColumn("_rv", F.coalesce(value.cast("double"), F.lit(0.0))),
+        [F.col(c) for c in group_cols + order_cols],
+        {"_rs": F.col("_rv")},
+        pos_col="_rpos",
+    )
+    base = run.groupBy(*group_cols).agg(F.min(F.col("_rs") - F.col("_rv")).alias("_rbase"))
+    return run.join(base, group_cols).withColumn(out_col, F.col("_rs") - F.col("_rbase")).drop(
+        "_rv", "_rs", "_rbase", "_rpos"
+    )
