@@ -519,3 +519,47 @@ s AS (SELECT count(*) n, avg((y - p) ^ 2) mse, sqrt(avg(y * y)) zero_rmse, avg(a
         1 - sum((y - p) ^ 2) / sum((y - (SELECT avg(y) FROM j)) ^ 2) r2 FROM j)
 SELECT n, mse, sqrt(mse) rmse, zero_rmse, mae, r2, CASE WHEN n > 2 THEN 1 - (1 - r2) * (n - 1) / (n - 2) END adj_r2 FROM s
 """
+
+
+def oof_category_target_means(cards: DataFrame, features=("feature_1", "feature_2", "feature_3"),
+                              k: int = 5, seed: int = 0) -> DataFrame:
+    """Target encoding without leakage: a training card's category mean uses
+    only training cards of the other folds; test cards use all training
+    cards. Per-(value, fold) sums and counts are small tables, so each
+    encoding is a group-by and a join, with the card's own fold subtracted
+    from the value's totals."""
+    folds = outlier_folds(cards, k, seed).select("card_id", "fold")
+    rows = cards.select("card_id", "target", *features).join(folds, "card_id", "left")
+    train = rows.where(F.col("target").isNotNull())
+    out = rows.select("card_id", "fold", *features)
+    names = []
+    for i, f in enumerate(features, start=1):
+        per_fold = train.groupBy(f, "fold").agg(F.sum("target").alias("_s"), F.count(F.lit(1)).alias("_n"))
+        totals = per_fold.groupBy(f).agg(F.sum("_s").alias(f"_ts{i}"), F.sum("_n").alias(f"_tn{i}"))
+        own = per_fold.select(f, "fold", F.col("_s").alias(f"_os{i}"), F.col("_n").alias(f"_on{i}"))
+        out = out.join(totals, f, "left").join(own, [f, "fold"], "left")
+        s = F.col(f"_ts{i}") - F.coalesce(F.col(f"_os{i}"), F.lit(0.0))
+        n = F.col(f"_tn{i}") - F.coalesce(F.col(f"_on{i}"), F.lit(0))
+        out = out.withColumn(f"f{i}_oof", F.when(n > 0, s / n))
+        names.append(f"f{i}_oof")
+    return out.select("card_id", "fold", *names)
+
+
+def card_category_oof_target_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return oof_category_target_means(Tables(spark, sf_dir).cards)
+
+
+def _oof_sql(i: int) -> str:
+    return f"""(SELECT avg(t.target) FROM f t WHERE t.target IS NOT NULL AND t.feature_{i} = c.feature_{i}
+        AND (c.fold IS NULL OR t.fold <> c.fold)) f{i}_oof"""
+
+
+CARD_CATEGORY_OOF_TARGET_MEANS_SQL = f"""
+WITH h AS (
+  SELECT card_id, CASE WHEN target < -30 THEN 1 ELSE 0 END outlier,
+    ('0x' || substr(md5('0:' || card_id), 1, 15))::BIGINT hv FROM cards WHERE target IS NOT NULL
+), fo AS (
+  SELECT card_id, ((row_number() OVER (PARTITION BY outlier ORDER BY hv, card_id) - 1) % 5)::INT fold FROM h
+), f AS (SELECT c.*, fo.fold FROM cards c LEFT JOIN fo USING (card_id))
+SELECT c.card_id, c.fold, {_oof_sql(1)}, {_oof_sql(2)}, {_oof_sql(3)} FROM f c
+"""

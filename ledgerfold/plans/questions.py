@@ -266,3 +266,42 @@ SELECT count(*) words, count(*) FILTER (WHERE has) covered_words,
   coalesce((SELECT list(word ORDER BY "count" DESC, word) FROM (SELECT * FROM w WHERE NOT has ORDER BY "count" DESC, word LIMIT 10)), []) top_missing
 FROM w
 """
+
+
+def mean_word_vectors(docs: DataFrame, vocab: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Element-wise mean of the word vectors of each document's tokens
+    (tokens whose vocabulary id has a vector), as a pooled text feature.
+
+    Vectors are averaged with MLlib's ``Summarizer``, a partial aggregate,
+    so no document's tokens and no vector's dimensions are exploded into
+    rows of their own."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    tokens = docs.select("doc_id", F.explode(clean_tokens(F.col("text"))).alias("word"))
+    vec = vectors.where(F.col("embedding").isNotNull()).select(
+        F.col("vec_id").cast("int").alias("id"), array_to_vector(F.col("embedding").cast("array<double>")).alias("v")
+    )
+    j = tokens.join(vocab.where(F.col("id") >= len(RESERVED_WORDS)).select("word", "id"), "word").join(vec, "id")
+    pooled = j.groupBy("doc_id").agg(Summarizer.mean(F.col("v")).alias("_m"), F.count(F.lit(1)).alias("n_tokens"))
+    return pooled.select("doc_id", F.col("n_tokens").cast("int").alias("n_tokens"), vector_to_array("_m").alias("mean_vector"))
+
+
+def question_mean_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = Tables(spark, sf_dir)
+    docs = t.documents.select("doc_id", "text")
+    return mean_word_vectors(docs, vocabulary(docs), t.embeddings)
+
+
+QUESTION_MEAN_VECTORS_SQL = f"""
+WITH v AS ({QUESTION_VOCABULARY_SQL}),
+t AS (SELECT doc_id, unnest({_TOKENS_SQL}) word FROM documents),
+j AS (
+  SELECT t.doc_id, e.embedding FROM t JOIN v ON v.word = t.word AND v.id >= 3
+  JOIN embeddings e ON e.vec_id = v.id AND e.embedding IS NOT NULL
+),
+n AS (SELECT doc_id, count(*)::INT n_tokens FROM j GROUP BY 1),
+p AS (SELECT doc_id, generate_subscripts(embedding, 1) i, unnest(embedding)::DOUBLE x FROM j),
+m AS (SELECT doc_id, i, avg(x) a FROM p GROUP BY 1, 2)
+SELECT n.doc_id, n.n_tokens, (SELECT list(a ORDER BY i) FROM m WHERE m.doc_id = n.doc_id) mean_vector FROM n
+"""

@@ -13,6 +13,7 @@ CASES = [
     (questions.question_token_encode, questions.QUESTION_TOKEN_ENCODE_SQL),
     (questions.question_token_decode, questions.QUESTION_TOKEN_DECODE_SQL),
     (questions.word_vector_coverage, questions.WORD_VECTOR_COVERAGE_SQL),
+    (questions.question_mean_vectors, questions.QUESTION_MEAN_VECTORS_SQL),
 ]
 
 
