@@ -369,3 +369,30 @@ def mask_submission(fold_logits: DataFrame, truth_col: str, logit_cols: list[str
         F.lit(t).cast("double").alias("t"),
     )
     return sub, search
+
+
+def overlap_metrics(pairs: DataFrame, truth_col: str = "truth", prob_col: str = "prob", smooth: float = 1.0,
+                    pos_weight: float = 1.0, alpha: float = 0.25, gamma: float = 2.0, eps: float = 1e-7) -> DataFrame:
+    """Per image: Dice and smoothed Jaccard of predicted probabilities
+    against the truth mask, mean weighted binary cross-entropy and mean
+    focal loss, each an array aggregate over the image's own row."""
+    t = F.transform(truth_col, lambda b: F.when(b, 1.0).otherwise(0.0))
+    staged = pairs.select("vec_id", t.alias("_t"), F.transform(prob_col, lambda p: F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))).alias("_p"))
+    z = F.arrays_zip(F.col("_t").alias("t"), F.col("_p").alias("p"))
+
+    def total(expr):
+        return F.aggregate(z, F.lit(0.0), lambda acc, e: acc + expr(e["t"], e["p"]))
+
+    inter = total(lambda a, b: a * b)
+    st = total(lambda a, b: a)
+    sp = total(lambda a, b: b)
+    n = F.size("_t")
+    bce = total(lambda a, b: -(F.lit(pos_weight) * a * F.log(b) + (1 - a) * F.log(1 - b))) / n
+    focal = total(lambda a, b: -(F.lit(alpha) * a * F.pow(1 - b, gamma) * F.log(b)
+                                 + F.lit(1 - alpha) * (1 - a) * F.pow(b, gamma) * F.log(1 - b))) / n
+    return staged.select(
+        "vec_id",
+        ((2 * inter + smooth) / (st + sp + smooth)).alias("dice"),
+        ((inter + smooth) / (st + sp - inter + smooth)).alias("jaccard"),
+        bce.alias("weighted_bce"), focal.alias("focal_loss"),
+    )
