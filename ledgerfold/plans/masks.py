@@ -396,3 +396,31 @@ def overlap_metrics(pairs: DataFrame, truth_col: str = "truth", prob_col: str =
         ((inter + smooth) / (st + sp - inter + smooth)).alias("jaccard"),
         bce.alias("weighted_bce"), focal.alias("focal_loss"),
     )
+
+
+def lovasz_scores(pixels: DataFrame, id_col: str = "vec_id", truth_col: str = "truth", logit_col: str = "logit") -> DataFrame:
+    """Lovász hinge per image: hinge errors 1 - logit * sign sorted in
+    decreasing order, weighted by the increments of the Jaccard loss along
+    that order, after ELU + 1 (a smooth, positive version of the hinge).
+
+    Input is pixel rows (id, truth 0/1, logit); the running sums need one
+    window per image, bounded by the image's pixel count.
+    """
+    from pyspark.sql import Window
+
+    t = F.col(truth_col).cast("double")
+    err = F.lit(1.0) - F.col(logit_col) * (2 * t - 1)
+    rows = pixels.select(F.col(id_col), t.alias("_t"), err.alias("_e"))
+    gts = F.sum("_t").over(Window.partitionBy(id_col))
+    order = Window.partitionBy(id_col).orderBy(F.col("_e").desc(), F.col("_t").desc())
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    cum_t = F.sum("_t").over(upto)
+    cum_f = F.sum(1 - F.col("_t")).over(upto)
+    staged = rows.select(F.col(id_col), "_e", "_t", gts.alias("_g"), cum_t.alias("_ct"), cum_f.alias("_cf"),
+                         F.row_number().over(order).alias("_k"))
+    jac = F.lit(1.0) - (F.col("_g") - F.col("_ct")) / (F.col("_g") + F.col("_cf"))
+    prev = F.lag(jac, 1, 0.0).over(Window.partitionBy(id_col).orderBy("_k"))
+    elu1 = F.when(F.col("_e") > 0, F.col("_e") + 1).otherwise(F.exp(F.col("_e")))
+    return staged.select(F.col(id_col), (elu1 * (jac - prev)).alias("_w")).groupBy(id_col).agg(
+        F.sum("_w").alias("lovasz")
+    )
