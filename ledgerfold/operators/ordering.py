@@ -30,10 +30,14 @@ def hash_positions(
     class_cols: Sequence[str] = (),
     tiebreak_cols: Sequence[str] = (),
     out_col: str = "_pos",
-    bucket_bits: int = 10,
+    bucket_bits: int = 20,
 ) -> DataFrame:
     """Add ``out_col``: 0-based position of the row within its class, ordered
-    by (hash, tiebreak columns)."""
+    by (hash, tiebreak columns).
+
+    With 2^20 buckets a class of 10^11 rows is numbered in windows of about
+    10^5 rows each, while the bucket-offset table stays at most about a
+    million rows per class."""
     class_cols = list(class_cols)
     bucket = F.shiftright(F.col(hash_col), HASH_BITS - bucket_bits)
     with_bucket = df.withColumn("_hbucket", bucket)
