@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 
 from ledgerfold.functions.stats import chi2_sf
 from ledgerfold.operators.metrics import binary_report, roc_auc, threshold_f1
+from ledgerfold.operators.ordering import ordered_running
 from ledgerfold.operators.quantiles import grouped_quantiles
 from ledgerfold.operators.splits import balance_copies, oversample, sample_per_class, stratified_folds
 from ledgerfold.sources.tables import Tables
@@ -333,11 +334,13 @@ def label_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns = columns or string_columns(df)
     cells = unpivot_as_text(df, columns).select("column_name", "value").distinct()
     values = cells.where(F.col("value").isNotNull())
-    # One window per column over its distinct values, a bounded set.
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("column_name").orderBy("value")
-    coded = values.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    # Positions from one range-partitioned sort of (column, value), so even a
+    # column with very many distinct values is numbered by many tasks; each
+    # column's codes start from its smallest position.
+    ranked = ordered_running(values, [F.col("column_name"), F.col("value")])
+    base = ranked.groupBy("column_name").agg(F.min("_pos").alias("_base"))
+    coded = ranked.join(base, "column_name").select(
+        "column_name", "value", (F.col("_pos") - F.col("_base")).cast("int").alias("code"))
     nulls = cells.where(F.col("value").isNull()).select("column_name", "value", F.lit(-1).alias("code"))
     return coded.unionByName(nulls)
 
