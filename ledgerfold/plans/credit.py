@@ -26,6 +26,7 @@ from ledgerfold.functions.scalars import (
     safe_div,
 )
 from ledgerfold.operators.aggregate import seg_avg, seg_count, seg_max, seg_sum, share
+from ledgerfold.operators.quantiles import grouped_quantiles
 from ledgerfold.sources.tables import Tables
 
 DOCUMENT_FLAGS = [f"flag_document_{i}" for i in range(2, 22)]
@@ -40,8 +41,10 @@ def base_features(applicants: DataFrame) -> DataFrame:
     """Cleaned application row with ratio, score and group-income features."""
     kept = kept_applicants(applicants)
     means = kept.agg(F.avg("ext_source_1").alias("m1"), F.avg("ext_source_3").alias("m3")).first()
-    income_by_org = kept.groupBy("organization_type").agg(
-        F.median("amt_income_total").alias("income_by_org")
+    # Exact median per organisation from a distributed sort of value counts,
+    # so a very large organisation is not held in one aggregation buffer.
+    income_by_org = grouped_quantiles(kept, ["organization_type"], "amt_income_total", [0.5]).select(
+        "organization_type", F.col("value").alias("income_by_org")
     )
     days_employed = F.nullif(F.col("days_employed"), F.lit(NO_DATE_SENTINEL))
     ext1 = F.coalesce(F.col("ext_source_1"), F.lit(means["m1"]).cast("double"))
