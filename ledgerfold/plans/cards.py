@@ -57,17 +57,24 @@ def card_rollup(cards: DataFrame, tx: DataFrame) -> DataFrame:
         F.max(F.when(hist, amt)).alias("h_amount_max"),
         F.stddev_samp(F.when(hist, amt)).alias("h_amount_std"),
         F.avg(F.when(hist, F.when(F.col("authorized_flag") == "Y", 1.0).otherwise(0.0))).alias("h_authorized_share"),
-        F.size(F.collect_set(F.when(hist, F.col("merchant_id")))).cast("bigint").alias("h_merchants"),
         F.size(F.collect_set(F.when(hist, F.col("merchant_category_id")))).cast("bigint").alias("h_categories"),
         F.avg(F.when(hist & ~inst.isin(JUNK_INSTALLMENTS), inst)).alias("h_installments_mean"),
         F.min(F.when(hist, F.col("purchase_date"))).alias("h_first"),
         F.max(F.when(hist, F.col("purchase_date"))).alias("h_last"),
         F.count_if(new).alias("n_count"),
         F.sum(F.when(new, amt)).alias("n_amount_sum"),
-        F.size(F.collect_set(F.when(new, F.col("merchant_id")))).cast("bigint").alias("n_merchants"),
+    )
+    # Distinct merchants per card in two steps: (card, merchant) pairs are
+    # hashed on both keys, so a card with very many merchants is spread over
+    # tasks, and the per-card step only counts.
+    pairs = t.where(F.col("merchant_id").isNotNull()).groupBy("card_id", "merchant_id").agg(
+        F.max(hist.cast("int")).alias("_h"), F.max(new.cast("int")).alias("_n")
+    )
+    merchants = pairs.groupBy("card_id").agg(
+        F.count_if(F.col("_h") == 1).alias("h_merchants"), F.count_if(F.col("_n") == 1).alias("n_merchants")
     )
     c = cards.select("card_id", "feature_1", "feature_2", "feature_3", "first_active_month")
-    j = c.join(per_card, "card_id", "left")
+    j = c.join(per_card, "card_id", "left").join(merchants, "card_id", "left")
     zero = F.lit(0).cast("bigint")
     return j.select(
         "card_id", "feature_1", "feature_2", "feature_3",
