@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.tokens import WordEncoder, tokenizer_text
+from ledgerfold.llm.tokens import tokenizer_text, word_encoder
 from ledgerfold.llm.words import id_and_text, text_chunks
 from ledgerfold.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def pack_documents(
     schema = ", ".join(c for c in SCHEMA.split(", ") if with_ids or c != "ids binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         packer = Packer(TaskContext.get().partitionId(), window, max(step_tokens, window), pool_tokens)
         end = end_id.to_bytes(4, "little")
 

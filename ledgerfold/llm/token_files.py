@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.tokens import WordEncoder, tokenizer_text
+from ledgerfold.llm.tokens import tokenizer_text, word_encoder
 from ledgerfold.llm.words import id_and_text, text_chunks
 from ledgerfold.sources.sinks import run_dir
 from ledgerfold.sources.tables import read_table
@@ -132,7 +132,7 @@ def tokenise(docs: DataFrame, tokenizer: str, end_id: int, tokenizer_dir: str |
     definition = tokenizer_text(docs.sparkSession, tokenizer, tokenizer_dir)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(definition.value), end_id.to_bytes(4, "little")
+        encoder, end = word_encoder(definition.value), end_id.to_bytes(4, "little")
         for chunk in text_chunks(batches):
             ids = [encoder.encode(t) + end for t in chunk.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([chunk.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -90,3 +91,9 @@ class WordEncoder:
                 known.clear()
             self._learn({w for w in words if w not in known})
             return b"".join([known[w] for w in words])
+
+
+@lru_cache(maxsize=2)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for each worker process, so that tasks profit from the words of earlier ones."""
+    return WordEncoder(definition)
