@@ -82,15 +82,18 @@ class WordEncoder:
             return b""
         if any(s in text for s in self.special):
             return self._library([text])[0]
-        words = self.pattern.findall(text)
+        if self.lower and not any(c in text for c in "\x1c\x1d\x1e\x1f"):  # Python counts these as white space, Unicode does not
+            words = text.split()
+        else:
+            words = self.pattern.findall(text)
         known = self.known
         try:
-            return b"".join([known[w] for w in words])
+            return b"".join(map(known.__getitem__, words))
         except KeyError:
             if len(known) > self.cached_words:
                 known.clear()
             self._learn({w for w in words if w not in known})
-            return b"".join([known[w] for w in words])
+            return b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
