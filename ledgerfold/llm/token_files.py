@@ -20,9 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerfold.llm.tokens import tokenizer_text, word_encoder
 from ledgerfold.llm.words import id_and_text, text_chunks
@@ -31,7 +32,7 @@ from ledgerfold.sources.tables import read_table
 
 MAX_BITS = 20
 CHECKPOINT = 512
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 20
 
 
 def code_lengths(counts: np.ndarray, most: int = MAX_BITS) -> np.ndarray:
@@ -85,10 +86,14 @@ class Codebook:
         length = self.length[ids]
         offset = np.cumsum(length) - length
         words = np.zeros(int(length.sum()) // 32 + 2, dtype=np.uint64)
-        value = (self.code[ids] << np.uint64(64 - self.bits)) >> (offset & 31).astype(np.uint64)
-        word = offset >> 5
-        np.add.at(words, word, value >> np.uint64(32))
-        np.add.at(words, word + 1, value & np.uint64(0xFFFFFFFF))
+        if len(ids):
+            value = self.code[ids]
+            value <<= np.uint64(64 - self.bits)
+            value >>= (offset & 31).astype(np.uint64)
+            # Codes are shorter than a word, so some id starts in every word up to the last one's.
+            starts = np.flatnonzero(np.diff(offset >> 5, prepend=-1))
+            words[: len(starts)] = np.add.reduceat(value >> np.uint64(32), starts)
+            words[1 : len(starts) + 1] += np.add.reduceat(value & np.uint64(0xFFFFFFFF), starts)
         return words.astype(">u4").tobytes(), offset
 
     def decode(self, stream: bytes, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -108,33 +113,31 @@ class Codebook:
         return out
 
 
-def token_counts(tokenised: DataFrame) -> DataFrame:
+def token_counts(tokenised: DataFrame, width: int) -> DataFrame:
     """How often each id occurs: one row per task and id is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
-                if len(found) > len(total):
-                    found[: len(total)] += total
-                    total = found
-                else:
-                    total[: len(found)] += found
+            column = batch.column(0).cast(pa.large_binary())
+            _, offsets, data = column.buffers()
+            ends = np.frombuffer(offsets, dtype=np.int64)[column.offset :]
+            found = np.bincount(np.frombuffer(data, dtype=f"<u{width}")[ends[0] // width : ends[len(column)] // width], minlength=len(total))
+            found[: len(total)] += total
+            total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids], pa.int64())], names=["id", "n"])
 
     return tokenised.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def tokenise(docs: DataFrame, tokenizer: str, end_id: int, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers, closed by ``end_id``)."""
-    definition = tokenizer_text(docs.sparkSession, tokenizer, tokenizer_dir)
+def tokenise(docs: DataFrame, definition: Broadcast, end_id: int, width: int) -> DataFrame:
+    """``doc_id`` and ``ids``: little-endian unsigned integers of ``width`` bytes, closed by ``end_id``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(definition.value), end_id.to_bytes(4, "little")
         for chunk in text_chunks(batches):
-            ids = [encoder.encode(t) + end for t in chunk.column(1).to_pylist()]
+            ids = [np.frombuffer(encoder.encode(t) + end, dtype="<u4").astype(f"<u{width}").tobytes() for t in chunk.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([chunk.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.mapInArrow(encode, "doc_id long, ids binary")
@@ -151,9 +154,11 @@ def write_token_files(
     """
     spark = docs.sparkSession
     source = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    tokenise(source, tokenizer, end_id, tokenizer_dir).write.option("compression", "zstd").parquet(f"{folder}/unordered")
+    definition = tokenizer_text(spark, tokenizer, tokenizer_dir)
+    width = 2 if max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()) < 1 << 16 else 4
+    tokenise(source, definition, end_id, width).write.option("compression", "zstd").parquet(f"{folder}/unordered")
     tokenised = spark.read.parquet(f"{folder}/unordered")
-    counts = token_counts(tokenised).toPandas()  # one row for each id of the vocabulary at most
+    counts = token_counts(tokenised, width).toPandas()  # one row for each id of the vocabulary at most
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
     lengths = code_lengths(n)
     spark.createDataFrame(
@@ -166,8 +171,8 @@ def write_token_files(
         waiting, held = [], 0
 
         def block() -> pa.RecordBatch:
-            sizes = np.array([len(ids) // 4 for _, ids in waiting])
-            stream, offset = book.value.encode(np.frombuffer(b"".join(ids for _, ids in waiting), dtype="<u4"))
+            sizes = np.array([len(ids) // width for _, ids in waiting])
+            stream, offset = book.value.encode(np.frombuffer(b"".join(ids for _, ids in waiting), dtype=f"<u{width}"))
             starts, _ = checkpoints(sizes)
             return pa.RecordBatch.from_arrays([
                 pa.array([shard], pa.int32()), pa.array([first], pa.int64()), pa.array([int(sizes.sum())], pa.int64()),
@@ -178,7 +183,7 @@ def write_token_files(
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 waiting.append((doc_id, ids))
-                held += len(ids) // 4
+                held += len(ids) // width
                 if held >= BLOCK_IDS:
                     yield block()
                     first, waiting, held = first + held, [], 0
