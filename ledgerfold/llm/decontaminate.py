@@ -10,6 +10,7 @@ path is DataFrame functions only.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +55,9 @@ def benchmark_windows(benchmark: DataFrame, window: int, item_col: str, text_col
 
 def benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text",
+    item_col: str = "item_id", item_text_col: str = "text", keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id``, ``text``, ``found`` for every row of ``docs``.
+    """``doc_id``, ``text``, ``found``, and the columns named in ``keep``, for every row of ``docs``.
 
     ``found`` lists the benchmark windows that occur in the text, with the
     0-based word ``at`` which each starts, its ``width`` in words and its
@@ -66,11 +67,12 @@ def benchmark_hits(
     """
     grams = benchmark_windows(benchmark, window, item_col, item_text_col)
     sizes = {r["width"]: r["n"] for r in grams.groupBy("width").agg(F.count("*").alias("n")).collect()}  # at most one row a width
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    more = [c for c in keep if c not in ("doc_id", "text")]
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *more)
     if not sizes:
         return texts.withColumn("found", F.expr("cast(array() as array<struct<at: int, width: int, items: array<string>>>)"))
     small = sum(sizes.values()) <= BROADCAST_WINDOWS
-    each = computed(texts, "all", words(F.col("text"))).select("doc_id", "all")
+    each = computed(texts.select("doc_id", "text"), "all", words(F.col("text"))).select("doc_id", "all")
     hits = None
     for width in sorted(sizes):
         windows = each.where(F.size("all") >= width).select("doc_id", F.posexplode(window_hashes("all", width)).alias("at", "hash"))
@@ -82,7 +84,7 @@ def benchmark_hits(
     joined = computed(joined, "all", F.when(F.col("hits").isNotNull(), words(F.col("text"))))
     same = F.filter("hits", lambda h: F.slice("all", h["at"] + 1, h["width"]) == h["words"])
     kept = F.transform(same, lambda h: F.struct(h["at"].alias("at"), h["width"].alias("width"), h["items"].alias("items")))
-    return joined.select("doc_id", "text", F.coalesce(kept, F.array()).alias("found"))
+    return joined.select("doc_id", "text", *more, F.coalesce(kept, F.array()).alias("found"))
 
 
 def hit_words(found: Column) -> Column:

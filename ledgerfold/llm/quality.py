@@ -158,3 +158,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, net).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
+
+
+def keep_good(docs: DataFrame, net: Network, least: float = GOOD_FROM) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+    model = docs.sparkSession.sparkContext.broadcast(net)
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, column=place, size=SCORE_BYTES):
+            texts = [t or b"" for t in chunk.column(place).cast(pa.binary()).to_pylist()]
+            yield chunk.filter(pa.array(model.value.score(texts) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
