@@ -23,9 +23,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of similar documents keep the one with the smallest id."""
-    groups = jaccard.similarity_groups(docs, size=5, percent=80)
+    groups = jaccard.similarity_groups(docs, size=5, percent=90)
     copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(jaccard.small_side(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

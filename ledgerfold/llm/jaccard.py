@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.components import connected_components
 from ledgerfold.llm.words import id_and_text, mix, shingles, text_chunks, words_of
+from ledgerfold.session import cut_lineage
 from ledgerfold.sources.sinks import materialize, run_dir
 from ledgerfold.sources.tables import read_table
 
@@ -149,20 +150,24 @@ def similarity_groups(
     source = id_and_text(docs, id_col, text_col)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            members, sizes = distinct_members(chunk.column(1), size)
+            yield pa.RecordBatch.from_arrays(
+                [chunk.column(0), pa.array(sizes), pa.array(set_keys(members, sizes))], names=["doc_id", "n_shingles", "key"])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             members, sizes = distinct_members(chunk.column(1), size)
             entry, of = index_entries(members, sizes, percent)
             order = np.argsort(of, kind="stable")
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(sizes)))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                chunk.column(0), pa.array(sizes), pa.array(set_keys(members, sizes)), pa.ListArray.from_arrays(offsets, entry[order]),
-            ], names=["doc_id", "n_shingles", "key", "entries"])
+            yield pa.RecordBatch.from_arrays([pa.array(entry[order]), pa.array(set_keys(members, sizes)[of[order]])], names=["entry", "key"])
 
     id_type = source.schema["doc_id"].dataType.simpleString()
-    sets = materialize(source.mapInArrow(profile, f"doc_id {id_type}, n_shingles long, key long, entries array<long>"), f"{folder}/sets")
+    sets = materialize(source.mapInArrow(profile, f"doc_id {id_type}, n_shingles long, key long"), f"{folder}/sets")
     whole = sets.where("n_shingles > 0 and doc_id is not null")
 
-    entries = whole.select("key", F.explode("entries").alias("entry"))
+    # The index is several times as large as a text's hash but quick to make, so it is made twice rather than stored.
+    entries = source.where("doc_id is not null").mapInArrow(index, "entry long, key long")
     shared = entries.groupBy("entry").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first != last")
     links = entries.join(shared, "entry").where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
     clusters = connected_components(links).withColumnRenamed("component", "cluster")
@@ -175,7 +180,7 @@ def similarity_groups(
     pairs = placed.join(blocks, "cluster").select(
         "key", "doc_id", "cluster", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     tasks = pairs.select("key", "doc_id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    texts = source.join(tasks, "doc_id").select("cluster", "text", "key", "i", "j")
+    texts = source.join(small_side(tasks), "doc_id").select("cluster", "text", "key", "i", "j")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, keys, held, found = None, [], [], []
@@ -215,6 +220,12 @@ def similarity_groups(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Store ``df``, and broadcast it to a join if it has at most ``rows`` narrow rows."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word runs."""
     return similarity_groups(read_table(spark, folder, "documents"), size=3, percent=90)
