@@ -80,6 +80,10 @@ def classifiers(*estimators) -> list:
     return out
 
 
+#: Score of a fold that leaves no rows to fit on.
+NO_TRAINING_SCORE = 0.5
+
+
 def oof_scores(
     rows: DataFrame,
     key: str,
@@ -98,8 +102,9 @@ def oof_scores(
     keep the score of the one model that did not see them; scoring rows get
     the mean over the k models. ``make_estimator`` returns one estimator
     (scored by ``score_of``) or a list of classifiers from ``classifiers``
-    whose probabilities are averaged. Returns (key, fold, score) and the
-    fitted models per fold.
+    whose probabilities are averaged. When the fitting rows of a fold hold one
+    label, that label is the score; without fitting rows it is
+    ``NO_TRAINING_SCORE``. Returns (key, fold, score) and the fitted models per fold.
     """
     vectors = [c for c in rows.columns if c.endswith(features) or c == features]
     data = cut_lineage(rows.select(key, label, fold_col, *vectors))
@@ -109,7 +114,13 @@ def oof_scores(
     for f in range(k):
         est = make_estimator()
         fit_rows = train.where(F.col(fold_col) != f)
-        if isinstance(est, list):
+        labels = [r[0] for r in fit_rows.select(label).distinct().limit(2).collect()]
+        if len(labels) < 2:
+            models, constant = None, float(labels[0]) if labels else NO_TRAINING_SCORE
+
+            def scorer(df, constant=constant):
+                return df.withColumn("score", F.lit(constant))
+        elif isinstance(est, list):
             models = [e.fit(fit_rows) for e in est]
 
             def scorer(df, models=models):

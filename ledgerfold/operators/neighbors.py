@@ -29,7 +29,7 @@ def _cell(cols: Sequence[str], size: float, lo: dict) -> list:
 
 
 def knn(reference: DataFrame, queries: DataFrame, id_col: str, cols: Sequence[str], k: int = 5,
-        value_col: str | None = None, exclude_self: bool = False, max_rounds: int = 40) -> DataFrame:
+        value_col: str | None = None, exclude_self: bool = False) -> DataFrame:
     """For each query row: the k nearest reference rows as an array of
     (dist, id, value) structs in (distance, id) order.
 
@@ -60,7 +60,7 @@ def knn(reference: DataFrame, queries: DataFrame, id_col: str, cols: Sequence[st
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=d)])
     pending = q_all
     done = None
-    for _ in range(max_rounds):
+    while True:  # the cell doubles, so it spans all points in the end
         final = size >= diameter
         r = ref.select("*", *_cell(cols, size, lo))
         q = pending.select("*", *_cell(cols, size, lo)).select(

@@ -111,10 +111,9 @@ def linear_features(df: DataFrame, exclude=(KEY, LABEL, "fold")) -> DataFrame:
 
 
 def application_rows(applicants: DataFrame, k: int = K, seed: int = 0) -> DataFrame:
-    """Kept applicants with their fold (null for test rows)."""
-    kept = kept_applicants(applicants)
-    folds = default_folds(kept, k, seed).select(KEY, "fold")
-    return kept.join(folds, KEY, "left")
+    """All applicants with their fold (null for test rows)."""
+    folds = default_folds(applicants, k, seed).select(KEY, "fold")
+    return applicants.join(folds, KEY, "left")
 
 
 def fold_auc_rows(rows: DataFrame, fitted: list[dict], scores: DataFrame) -> list[dict]:
@@ -254,21 +253,18 @@ def default_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- segments
 
 def segment_models(applicants: DataFrame, segment: str = "name_contract_type", k: int = K, seed: int = 0) -> DataFrame:
-    """Separate forests per segment value, each with its own stratified folds."""
-    kept = kept_applicants(applicants)
-    train = kept.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, segment)
+    """Separate forests per segment value, each with its own stratified folds.
+    Every applicant is scored, also in a segment whose training rows hold one class."""
+    train = applicants.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, segment)
     folds = stratified_folds(train, KEY, [segment, LABEL], k, seed).select(KEY, "fold")
-    rows = kept.join(folds, KEY, "left")
+    rows = applicants.join(folds, KEY, "left")
     prepared, _ = tree_features(rows, exclude=(KEY, LABEL, "fold", segment))
     prepared = cut_lineage(prepared.select(KEY, LABEL, "fold", segment, "features"))
     values = [r[0] for r in prepared.select(segment).distinct().collect()]
     out = None
     for v in values:
         part = prepared.where(F.col(segment).eqNullSafe(F.lit(v)))
-        if part.where(F.col(LABEL).isNotNull()).select(LABEL).distinct().count() < 2:
-            scores = part.select(KEY, "fold", F.lit(None).cast("double").alias("score"))
-        else:
-            scores, _ = oof_scores(part, KEY, LABEL, "fold", lambda: forest(seed), k, positive_probability)
+        scores, _ = oof_scores(part, KEY, LABEL, "fold", lambda: forest(seed), k, positive_probability)
         scores = scored_output(scores).withColumn(segment, F.lit(v))
         out = scores if out is None else out.unionByName(scores)
     return out.select(KEY, F.col(segment).alias("segment"), "split", "score")
@@ -397,7 +393,7 @@ def _nearest(cols: list[str], centers: np.ndarray) -> tuple[Column, Column]:
     return best["k"], best["d"]
 
 
-def kmeans_clusters(df: DataFrame, cols: list[str] = PCA_COLUMNS, k: int = 8, seed: int = 0, max_rounds: int = 50) -> DataFrame:
+def kmeans_clusters(df: DataFrame, cols: list[str] = PCA_COLUMNS, k: int = 8, seed: int = 0) -> DataFrame:
     """K-means on standardised columns: MLlib's k-means|| start, then Lloyd
     rounds until assignments are stable, so every centroid is exactly the
     mean of its members and every row sits with its nearest centroid."""
@@ -406,7 +402,7 @@ def kmeans_clusters(df: DataFrame, cols: list[str] = PCA_COLUMNS, k: int = 8, se
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(vec)
     centers = np.array([c for c in model.clusterCenters()])
-    for _ in range(max_rounds):
+    while True:  # every round lowers the summed distance, so the means come to rest
         label, _ = _nearest(cols, centers)
         cur = z.select(*cols, label.alias("cluster"))
         means = {r["cluster"]: r for r in cur.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
@@ -480,7 +476,7 @@ def knn_target(applicants: DataFrame, cols: list[str] = KNN_COLUMNS, k: int = 5)
     return nb.select(
         KEY,
         F.aggregate("neighbors", F.lit(0.0), lambda acc, n: acc + n["value"]) / F.size("neighbors"),
-        F.col("neighbors")[k - 1]["dist"],
+        F.get("neighbors", k - 1)["dist"],
     ).toDF(KEY, "knn_mean", "kth_distance")
 
 

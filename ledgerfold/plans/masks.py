@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.operators import images as im
+from ledgerfold.sources.sinks import run_dir
 from ledgerfold.sources.tables import Tables
 
 SIDE = 8
@@ -101,7 +102,10 @@ def remove_small_masks(masks: DataFrame, rle_col: str = "rle", min_pixels: int =
 
 
 def mask_small_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return remove_small_masks(mask_run_length_encode(spark, sf_dir))
+    """Masks without the tiny ones, also written as a submission file of id and run lengths."""
+    kept = remove_small_masks(mask_run_length_encode(spark, sf_dir))
+    write_mask_submission(kept, f"{run_dir(spark, 'mask_small_removal')}/submission")
+    return kept
 
 
 MASK_SMALL_REMOVAL_SQL = f"""
@@ -236,7 +240,10 @@ def class_probabilities(vectors: DataFrame, n_classes: int = N_CLASSES) -> DataF
 
 
 def photo_top_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return class_probabilities(Tables(spark, sf_dir).embeddings).drop("label")
+    """Class probabilities of every photo, also written as a CSV file with six decimals."""
+    classes = class_probabilities(Tables(spark, sf_dir).embeddings).drop("label")
+    write_class_probabilities(classes, f"{run_dir(spark, 'photo_top_classes')}/predictions")
+    return classes
 
 
 PHOTO_TOP_CLASSES_SQL = """

@@ -14,12 +14,13 @@ import datetime as dt
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.models import oof_scores, positive_probability
 from ledgerfold.plans.sessions import revenue_snapshots, snapshot_starts
+from ledgerfold.session import cut_lineage
 from ledgerfold.sources.sessions import total, visit_date, write_flat_sessions
 from ledgerfold.sources.sinks import log_run, materialize, run_dir, write_csv
 from ledgerfold.sources.tables import Tables
@@ -82,27 +83,28 @@ def visitor_revenue_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecast(Tables(spark, sf_dir).web_sessions)
 
 
+VISITOR_FOLDS = 5
+
+
 def two_stage(sessions: DataFrame, seed: int = 0) -> DataFrame:
     """First stage: probability that a visitor buys in the label window;
     second stage: log revenue regressed on the features plus that
-    probability. Both fitted on training snapshots; returns holdout
+    probability. Both are fitted on training snapshots, where the probabilities
+    are out of fold, with all snapshots of a visitor in one fold. Returns holdout
     snapshot rows with both predictions and the label."""
     snaps = revenue_snapshots(sessions).withColumn("buys", (F.col("target") > 0).cast("int"))
     starts = sorted(r[0] for r in snaps.select("start_date").distinct().collect())
     holdout = starts[-1]
-    first_in = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = first_in.transform(snaps.where(F.col("start_date") < F.lit(holdout)))
-    valid = first_in.transform(snaps.where(F.col("start_date") == F.lit(holdout)))
-    clf = RandomForestClassifier(labelCol="buys", numTrees=60, maxDepth=6, seed=seed).fit(train)
-
-    def with_prob(df):
-        return clf.transform(df).withColumn("buy_probability", vector_to_array("probability").getItem(1)).drop(
-            "features", "rawPrediction", "probability", "prediction")
-
-    second_in = VectorAssembler(inputCols=FEATURES + ["buy_probability"], outputCol="features")
-    train2 = second_in.transform(with_prob(train))
-    reg = RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, seed=seed).fit(train2)
-    out = reg.transform(second_in.transform(with_prob(valid)))
+    fold = F.when(F.col("start_date") < F.lit(holdout), F.pmod(F.xxhash64("full_visitor_id"), F.lit(VISITOR_FOLDS)).cast("int"))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        snaps.withColumn("row", F.concat_ws("|", "start_date", "full_visitor_id")).withColumn("fold", fold))
+    scores, _ = oof_scores(
+        rows, "row", "buys", "fold", lambda: RandomForestClassifier(labelCol="buys", numTrees=60, maxDepth=6, seed=seed), VISITOR_FOLDS,
+        positive_probability)
+    staged = cut_lineage(rows.drop("features").join(scores.select("row", F.col("score").alias("buy_probability")), "row"))
+    second = VectorAssembler(inputCols=FEATURES + ["buy_probability"], outputCol="features").transform(staged)
+    reg = RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, seed=seed).fit(second.where("fold is not null"))
+    out = reg.transform(second.where("fold is null"))
     return out.select("start_date", "full_visitor_id", "buy_probability",
                       F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"), "target")
 

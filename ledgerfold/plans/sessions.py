@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions.scalars import epoch_seconds_to_ntz, safe_div
 from ledgerfold.operators.quantiles import exact_quantiles
-from ledgerfold.sources.sessions import CUSTOM_DIMENSIONS, device, flatten_sessions, geo, total, visit_date
-from ledgerfold.sources.tables import Tables
+from ledgerfold.sources.sessions import CUSTOM_DIMENSIONS, device, geo, read_raw_sessions, total, visit_date, write_flat_sessions
+from ledgerfold.sources.sinks import run_dir
+from ledgerfold.sources.tables import Tables, table_path
 
 SESSION_KEYS = ["full_visitor_id", "visit_id", "visit_start_time"]
 
@@ -32,7 +33,11 @@ def _date(d: str | dt.date) -> dt.date:
 # ---------------------------------------------------------------- flattening
 
 def session_json_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return flatten_sessions(Tables(spark, sf_dir).web_sessions)
+    """Read the raw sessions with their declared schema, write the flat table and return it."""
+    raw = read_raw_sessions(spark, table_path(sf_dir, "web_sessions"))
+    path = f"{run_dir(spark, 'session_json_flatten')}/sessions"
+    write_flat_sessions(raw, path)
+    return spark.read.parquet(path).drop("visit_month")
 
 
 def _tot(name: str) -> str:
