@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.words import id_and_text, mix, shingles, text_chunks, words_of
-from ledgerfold.session import cut_lineage
+from ledgerfold.sources.sinks import materialize, run_dir
 from ledgerfold.sources.tables import read_table
 
 FUNCTIONS = 3
 AGREEING = 2
 MEMBERS_AT_ONCE = 2000
+#: A window travels as one number: hash function, begin and end.
+PLACE_BITS = 30
+PLACE_MASK = (1 << PLACE_BITS) - 1
 
 
 def compact_windows(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,15 +54,14 @@ def compact_windows(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[
     return at[new], start[new[: len(at)]], start[last] + length if len(at) else none
 
 
-def shared_areas(areas: list[dict], n: int) -> np.ndarray:
+def shared_areas(areas: list[int], n: int) -> np.ndarray:
     """Which of a text's ``n`` word runs lie in windows of enough hash functions."""
-    depth = np.zeros(n + 1, dtype=np.int64)
-    for function in {a["f"] for a in areas}:
+    packed, depth = np.array(areas, dtype=np.int64), np.zeros(n + 1, dtype=np.int64)
+    function, lo, hi = packed >> 2 * PLACE_BITS, packed >> PLACE_BITS & PLACE_MASK, packed & PLACE_MASK
+    for f in range(FUNCTIONS):
         edge = np.zeros(n + 1, dtype=np.int64)
-        for a in areas:
-            if a["f"] == function:
-                edge[a["lo"]] += 1
-                edge[min(a["hi"], n)] -= 1
+        np.add.at(edge, lo[function == f], 1)
+        np.add.at(edge, np.minimum(hi[function == f], n), -1)
         depth += np.cumsum(edge) > 0
     return depth[:n] >= AGREEING
 
@@ -103,16 +105,17 @@ def repeated_passages(
                 of = text[at]
                 begin = np.searchsorted(text, of)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[at].view(np.int64)), pa.array(ids[of]), pa.array(np.full(len(at), f, np.int32)),
-                    pa.array((lo - begin).astype(np.int32)), pa.array((hi - begin).astype(np.int32)),
-                ], names=["key", "doc_id", "f", "lo", "hi"])
+                    pa.array(hashes[at].view(np.int64)), pa.array(ids[of]),
+                    pa.array((f << 2 * PLACE_BITS) + (lo - begin << PLACE_BITS) + (hi - begin)),
+                ], names=["key", "doc_id", "area"])
 
-    found = source.mapInArrow(windows, "key long, doc_id long, f int, lo int, hi int")
+    found = source.mapInArrow(windows, "key long, doc_id long, area long")
     shared = found.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id != last").drop("last")
-    pairs = cut_lineage(
+    pairs = materialize(
         found.join(shared, "key").where("doc_id != source_id")
-        .groupBy("doc_id", "source_id").agg(F.collect_set(F.struct("f", "lo", "hi")).alias("areas"))
-        .where(F.size(F.array_distinct(F.col("areas.f"))) >= AGREEING)
+        .groupBy("doc_id", "source_id").agg(F.collect_set("area").alias("areas"))
+        .where(F.size(F.array_distinct(F.transform("areas", lambda a: F.shiftright(a, 2 * PLACE_BITS)))) >= AGREEING),
+        f"{run_dir(docs.sparkSession, 'repeated_passages')}/pairs",
     )
     # A source is compared with a bounded number of documents in one task.
     blocks = pairs.groupBy("source_id").agg(F.ceil(F.count("*") / MEMBERS_AT_ONCE).cast("int").alias("blocks"))
