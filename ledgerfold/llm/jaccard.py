@@ -7,6 +7,11 @@ band, and by the pigeonhole principle two similar sets agree on a whole segment.
 For small sets fewer segments with a tolerance of one member are cheaper: they
 are also indexed with each member left out. ``segment_plan`` weighs the two.
 
+Texts that only quote the same passage agree on a few segments as well. There
+are therefore some more segments than needed, and each set passes over as many of
+its commonest ones. Similar sets still meet: of the segments they agree on, the
+rarest is among those that both keep.
+
 Sets that share an indexed segment, directly or through others, form a cluster,
 and the sets of a cluster are compared exactly, in blocks of bounded size.
 Copies of a text have one set, which is handled once.
@@ -20,7 +25,7 @@ from math import ceil, exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.components import connected_components
@@ -31,18 +36,22 @@ from ledgerfold.sources.tables import read_table
 
 #: What one more index entry costs next to comparing two sets that only share a small segment.
 COMPARISON_COST = 1000
+#: One more segment for so many needed ones, to pass over the commonest.
+NEEDED_PER_SPARE = 5
+#: Sets that may differ in so many members or more have segments enough to pass over some, and tolerate none.
+TOLERANT_BELOW = 8
 BLOCK_MEMBERS = 2_000_000
 
 
 @lru_cache(maxsize=None)
 def segment_plan(least: int, most: int, percent: int) -> tuple[int, int, int]:
     """For sets of ``least`` to ``most`` members: segments, how many of them
-    tolerate one member, and how many empty ones may be left out of the index."""
+    tolerate one member, and how many of a set's commonest ones it may pass over."""
     differ = 2 * most * (100 - percent) // (100 + percent)
     best = (float("inf"), 1, 0, 0)
-    for tolerant in {0, *(t for t in range(1, (differ + 1) // 2 + 1) if differ < 64)}:
+    for tolerant in {0, *(t for t in range(1, (differ + 1) // 2 + 1) if differ < TOLERANT_BELOW)}:
         n = differ + 1 - tolerant
-        spare = 0 if tolerant else ceil(3 * n * exp(-least / n)) if n > 1 else 0
+        spare = 0 if tolerant or n == 1 else ceil(3 * n * exp(-least / n)) + n // NEEDED_PER_SPARE
         n += spare
         if tolerant <= n:
             entries = n + tolerant * least / n
@@ -77,10 +86,12 @@ def set_keys(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def index_entries(members: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which the sets are indexed, with the number of the set of each."""
+def index_entries(members: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys under which the sets are indexed, the number of the set of each, and
+    how many keys this set may pass over in the band: twice that number, plus one in the
+    second band. Odd keys stand for empty segments, which count as the commonest."""
     edges = band_edges(percent)
-    found_key, found_set = [], []
+    found_key, found_set, found_spare = [], [], []
     place, value = mix(members, 1) >> np.uint64(32), mix(members, 2)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     for ahead in (0, 1):
@@ -100,12 +111,15 @@ def index_entries(members: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
         name = mix((band[own].astype(np.uint64) << np.uint64(32)) + (np.arange(len(sums)) - first[own]).astype(np.uint64), 3)
         empty = np.bincount(own[held == 0], minlength=len(sizes))
         kept = (held > 0) | (empty > spare)[own]
-        found_key.append(mix(sums ^ name)[kept])
+        left = 2 * np.where(empty > spare, spare, spare - empty) + ahead
+        found_key.append((mix(sums ^ name) & ~np.uint64(1) | (held == 0).astype(np.uint64))[kept])
         found_set.append(own[kept])
+        found_spare.append(left[own[kept]])
         less = segment < tolerant[owner].astype(np.uint64)
-        found_key.append(mix((sums[at] - value)[less] ^ name[at[less]]))
+        found_key.append(mix((sums[at] - value)[less] ^ name[at[less]]) & ~np.uint64(1))
         found_set.append(owner[less])
-    return np.concatenate(found_key).view(np.int64), np.concatenate(found_set)
+        found_spare.append(left[owner[less]])
+    return np.concatenate(found_key).view(np.int64), np.concatenate(found_set), np.concatenate(found_spare)
 
 
 def similar_sets(members: list[np.ndarray], percent: int) -> np.ndarray:
@@ -158,18 +172,27 @@ def similarity_groups(
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             members, sizes = distinct_members(chunk.column(1), size)
-            entry, of = index_entries(members, sizes, percent)
+            keys = set_keys(members, sizes)
+            once = np.zeros(len(keys), dtype=bool)
+            once[np.unique(keys, return_index=True)[1]] = True
+            entry, of, spare = index_entries(members[np.repeat(once, sizes)], sizes[once], percent)
             order = np.argsort(of, kind="stable")
-            yield pa.RecordBatch.from_arrays([pa.array(entry[order]), pa.array(set_keys(members, sizes)[of[order]])], names=["entry", "key"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(entry[order]), pa.array(keys[once][of[order]]), pa.array(spare[order], pa.int32())], names=["entry", "key", "spare"])
 
     id_type = source.schema["doc_id"].dataType.simpleString()
     sets = materialize(source.mapInArrow(profile, f"doc_id {id_type}, n_shingles long, key long"), f"{folder}/sets")
     whole = sets.where("n_shingles > 0 and doc_id is not null")
 
     # The index is several times as large as a text's hash but quick to make, so it is made twice rather than stored.
-    entries = source.where("doc_id is not null").mapInArrow(index, "entry long, key long")
-    shared = entries.groupBy("entry").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first != last")
-    links = entries.join(shared, "entry").where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
+    entries = source.where("doc_id is not null").mapInArrow(index, "entry long, key long, spare int")
+    common = entries.groupBy("entry").agg(F.count("*").alias("held"), F.min("key").alias("first"), F.max("key").alias("last"))
+    common = common.where("first != last").select("entry", "held")
+    by_use = Window.partitionBy("key", "spare").orderBy(F.expr("entry & 1").desc(), F.desc("held"), F.desc("entry"))
+    kept = entries.join(common, "entry").withColumn("place", F.dense_rank().over(by_use)).where("place > shiftright(spare, 1)")
+    kept = materialize(kept.select("entry", "key"), f"{folder}/kept")
+    shared = kept.groupBy("entry").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first != last")
+    links = kept.join(shared, "entry").where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b"))
     clusters = connected_components(links).withColumnRenamed("component", "cluster")
 
     holders = whole.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))

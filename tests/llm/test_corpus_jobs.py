@@ -106,6 +106,29 @@ def test_similar_texts_match_brute_force(docs, no_docs, size, percent):
     assert jaccard.similarity_groups(no_docs, size, percent).count() == 0
 
 
+def test_a_popular_passage_does_not_hide_or_make_links(spark):
+    # Made-up texts of many lengths that all quote one passage; every third is an edited copy of the one before.
+    pick, texts = random.Random(5), []
+    for i in range(150):
+        if i % 3 == 2:
+            words = texts[-1].split()
+            for _ in range(pick.randint(0, len(words) // 40)):
+                words[pick.randrange(len(words))] = "edited"
+        else:
+            words = (prose(100 + i, pick.randint(0, 260)) + " " + prose(7, 60)).split()
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[j : j + 5]) for j in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    got = {r.doc_id: r.component_id for r in jaccard.similarity_groups(rows, 5, 80).collect()}
+    assert got == dict(enumerate(group)) and 30 < len(set(group)) < 150
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(90, 91), (91, 90)], "a bigint, b bigint")
     got = {r.id: r.component for r in connected_components(links).collect()}
