@@ -41,6 +41,8 @@ NEEDED_PER_SPARE = 5
 #: Sets that may differ in so many members or more have segments enough to pass over some, and tolerate none.
 TOLERANT_BELOW = 8
 BLOCK_MEMBERS = 2_000_000
+#: Size in bits of the filter of shared index entries, 32 MB for inputs of every size.
+FILTER_BITS = 1 << 28
 
 
 @lru_cache(maxsize=None)
@@ -122,6 +124,21 @@ def index_entries(members: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
     return np.concatenate(found_key).view(np.int64), np.concatenate(found_set), np.concatenate(found_spare)
 
 
+def entry_filter(entries: DataFrame) -> np.ndarray:
+    """Bits, eight to a byte, that are set for every ``entry`` and for few other numbers."""
+    place = F.shiftrightunsigned("entry", 1).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    parts = entries.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, bits in parts.collect():
+        found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    return found
+
+
+def in_filter(found: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    place = (entry.view(np.uint64) >> np.uint64(1) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (found[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def similar_sets(members: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that it is linked with, over any number of exact links."""
     n, sizes = len(members), np.array([len(m) for m in members])
@@ -180,14 +197,21 @@ def similarity_groups(
             yield pa.RecordBatch.from_arrays(
                 [pa.array(entry[order]), pa.array(keys[once][of[order]]), pa.array(spare[order], pa.int32())], names=["entry", "key", "spare"])
 
+    def index_of_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in index(batches):
+            yield batch.filter(pa.array(in_filter(shared_bits.value, batch.column(0).to_numpy())))
+
     id_type = source.schema["doc_id"].dataType.simpleString()
     sets = materialize(source.mapInArrow(profile, f"doc_id {id_type}, n_shingles long, key long"), f"{folder}/sets")
     whole = sets.where("n_shingles > 0 and doc_id is not null")
 
     # The index is several times as large as a text's hash but quick to make, so it is made twice rather than stored.
-    entries = source.where("doc_id is not null").mapInArrow(index, "entry long, key long, spare int")
-    common = entries.groupBy("entry").agg(F.count("*").alias("held"), F.min("key").alias("first"), F.max("key").alias("last"))
-    common = common.where("first != last").select("entry", "held")
+    # The second time only entries that seem to be shared are shuffled; the join drops the few others.
+    named_texts, entry_type = source.where("doc_id is not null"), "entry long, key long, spare int"
+    common = named_texts.mapInArrow(index, entry_type).groupBy("entry").agg(F.count("*").alias("held"), F.min("key").alias("first"), F.max("key").alias("last"))
+    common = materialize(common.where("first != last").select("entry", "held"), f"{folder}/common")
+    shared_bits = spark.sparkContext.broadcast(entry_filter(common))
+    entries = named_texts.mapInArrow(index_of_shared, entry_type)
     by_use = Window.partitionBy("key", "spare").orderBy(F.expr("entry & 1").desc(), F.desc("held"), F.desc("entry"))
     kept = entries.join(common, "entry").withColumn("place", F.dense_rank().over(by_use)).where("place > shiftright(spare, 1)")
     kept = materialize(kept.select("entry", "key"), f"{folder}/kept")
