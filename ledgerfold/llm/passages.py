@@ -1,45 +1,48 @@
 """Find passages that documents have in common, and remove the later copies.
 
-Under one hash function every stretch of a text is represented by its smallest
-word-run hash. Stretches with the same minimum form a compact window: they are
-what a node of the Cartesian tree over the hashes spans. The nodes that matter
-for passages of a given length are those that are the minimum of some stretch of
-that length, about two for each such length of text, so a text has few windows.
-
-Windows with equal minima under several hash functions that overlap in one text
-point to a passage shared with another text. Each text is compared with the
-first document that holds the same minima, and only passages that hold up word
-run by word run are reported.
+A passage that is similar enough to its source has few edits, so a part of it
+stands word for word in both. From each such part one word run is picked, the one
+with the smallest hash, and with some words around it gives a key. Whatever the
+rest of the texts holds, both pick the same run, so no similar passage is missed.
+
+Each text is compared with the first document that holds the same key, and only
+passages that hold up word run by word run are reported. A key may also belong to
+a stock phrase that stands in unrelated documents. Where a text's key lies in no
+passage found so far, the text is compared with the key's next holders, each time
+with twice as many, until the key is covered or has no earlier holder left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.words import id_and_text, mix, shingles, text_chunks, words_of
 from ledgerfold.sources.sinks import materialize, run_dir
 from ledgerfold.sources.tables import read_table
 
-FUNCTIONS = 3
-AGREEING = 2
 MEMBERS_AT_ONCE = 2000
-#: A window travels as one number: hash function, begin and end.
-PLACE_BITS = 30
-PLACE_MASK = (1 << PLACE_BITS) - 1
 
 
-def compact_windows(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions that are the first minimum of some ``length`` hashes in a row of
-    one text, and where these stretches begin and end together."""
+def verbatim_runs(length: int, needed: float, size: int) -> int:
+    """How many word runs in a row are the same in two passages of ``length`` runs with ``needed`` in common.
+
+    An edit inside a passage changes ``size`` - 1 runs or more, which bounds the number of edits."""
+    common = ceil(needed)
+    edits = (length - common) // max(size - 1, 1)
+    return -(-common // (edits + 1))
+
+
+def smallest_runs(hashes: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
+    """Positions that are the first minimum of some ``length`` hashes in a row of one text."""
     n = len(hashes)
-    none = np.zeros(0, dtype=np.int64)
     if n < length:
-        return none, none, none
+        return np.zeros(0, dtype=np.int64)
     bits = np.uint64(n.bit_length())
     least = (hashes >> bits << bits) | np.arange(n, dtype=np.uint64)
     width = 1
@@ -49,21 +52,7 @@ def compact_windows(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[
     least = np.minimum(least[: n - length + 1], least[length - width :][: n - length + 1])
     start = np.flatnonzero(text[: n - length + 1] == text[length - 1 :])
     at = (least[start] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    new = np.flatnonzero(np.diff(at, prepend=-1))
-    last = np.append(new[1:], len(at)) - 1
-    return at[new], start[new[: len(at)]], start[last] + length if len(at) else none
-
-
-def shared_areas(areas: list[int], n: int) -> np.ndarray:
-    """Which of a text's ``n`` word runs lie in windows of enough hash functions."""
-    packed, depth = np.array(areas, dtype=np.int64), np.zeros(n + 1, dtype=np.int64)
-    function, lo, hi = packed >> 2 * PLACE_BITS, packed >> PLACE_BITS & PLACE_MASK, packed & PLACE_MASK
-    for f in range(FUNCTIONS):
-        edge = np.zeros(n + 1, dtype=np.int64)
-        np.add.at(edge, lo[function == f], 1)
-        np.add.at(edge, np.minimum(hi[function == f], n), -1)
-        depth += np.cumsum(edge) > 0
-    return depth[:n] >= AGREEING
+    return at[np.flatnonzero(np.diff(at, prepend=-1))]
 
 
 def passages(found: np.ndarray, length: int, needed: float) -> list[tuple[int, int]]:
@@ -83,47 +72,75 @@ def repeated_passages(
 ) -> DataFrame:
     """``doc_id``, ``source_id``, ``first_word``, ``end_word`` of passages copied from a document with a smaller id.
 
-    A passage has ``words`` words or more (0-based, the end excluded), and its
+    A passage has ``words`` words or more (0-based, the end excluded), begins and
+    ends with a run of ``size`` words that the source holds too, and its
     runs of ``size`` words and those of the source have at least ``percent`` % of
-    their union in common. Passages found in several sources are listed for each.
+    their union in common. Each is listed with its first source, and with others where several were compared.
     Texts that are null, empty or shorter than a passage, and rows without an
     id, give none; neither do repeats inside one document.
     """
     length = words - size + 1
     needed = 2 * length * percent / (100 + percent)
+    same = verbatim_runs(length, needed, size)
+    around = same // 4
+    key_words = 2 * around + size
+    folder = run_dir(docs.sparkSession, "repeated_passages")
     source = id_and_text(docs, id_col, text_col).where("doc_id is not null and text is not null")
     source = source.withColumn("doc_id", F.col("doc_id").cast("long"))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            cut = words_of(chunk.column(1))
-            key, text, at_word = shingles(cut, size)
-            ids = chunk.column(0).to_numpy()
-            for f in range(FUNCTIONS):
-                hashes = mix(key, 31 + f)
-                at, lo, hi = compact_windows(hashes, text, length)
-                of = text[at]
-                begin = np.searchsorted(text, of)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[at].view(np.int64)), pa.array(ids[of]),
-                    pa.array((f << 2 * PLACE_BITS) + (lo - begin << PLACE_BITS) + (hi - begin)),
-                ], names=["key", "doc_id", "area"])
-
-    found = source.mapInArrow(windows, "key long, doc_id long, area long")
+            run, text, _ = shingles(words_of(chunk.column(1)), size)
+            at = smallest_runs(mix(run, 31), text, same - 2 * around)
+            at = at[(at >= around) & (at < len(run) - around)]
+            at = at[text[at - around] == text[at + around]]
+            key = np.zeros(len(at), dtype=np.uint64)
+            for step in range(-around, around + 1):
+                key = mix(key ^ run[at + step], 32)
+            place = at - around - np.searchsorted(text, text[at])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(chunk.column(0).to_numpy()[text[at]]), pa.array(place.astype(np.int32))], names=["key", "doc_id", "place"])
+
+    found = source.mapInArrow(keys, "key long, doc_id long, place int")
     shared = found.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id != last").drop("last")
-    pairs = materialize(
-        found.join(shared, "key").where("doc_id != source_id")
-        .groupBy("doc_id", "source_id").agg(F.collect_set("area").alias("areas"))
-        .where(F.size(F.array_distinct(F.transform("areas", lambda a: F.shiftright(a, 2 * PLACE_BITS)))) >= AGREEING),
-        f"{run_dir(docs.sparkSession, 'repeated_passages')}/pairs",
-    )
+    held = materialize(found.join(shared, "key"), f"{folder}/held")
+    later = held.where("doc_id != source_id")
+    results = materialize(compared(source, later, size, length, needed), f"{folder}/passages0")
+
+    left = materialize(uncovered(later.drop("source_id"), results, key_words), f"{folder}/left0")
+    holders = held.join(left.select("key").distinct(), "key", "left_semi").select("key", F.col("doc_id").alias("source_id")).distinct()
+    holders = materialize(
+        holders.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("source_id"))), f"{folder}/holders")
+    own = holders.withColumnRenamed("source_id", "doc_id")
+    left, tried, number = left.join(own, ["key", "doc_id"]), 1, 0
+    while not (left := left.where(F.col("rank") > tried + 1)).isEmpty():
+        number += 1
+        following = holders.where((F.col("rank") > tried) & (F.col("rank") <= 3 * tried)).drop("rank")
+        wanted = left.join(following, "key").where("source_id < doc_id")
+        more = materialize(compared(source, wanted, size, length, needed), f"{folder}/passages{number}")
+        results, tried = results.unionAll(more), 3 * tried
+        left = materialize(uncovered(left, more, key_words), f"{folder}/left{number}")
+    return results.distinct() if number else results
+
+
+def uncovered(keys: DataFrame, found: DataFrame, key_words: int) -> DataFrame:
+    """Rows of ``keys`` whose words lie in none of the ``found`` passages of their document."""
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
+    inside = F.exists("spans", lambda s: (s["first_word"] <= F.col("place")) & (s["end_word"] >= F.col("place") + key_words))
+    return keys.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select(keys.columns)
+
+
+def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, needed: float) -> DataFrame:
+    """Passages around the ``wanted`` places that a document shares with the one named ``source_id``."""
+    pairs = wanted.groupBy("doc_id", "source_id").agg(F.collect_set("place").alias("places"))
+    pairs = materialize(pairs, f"{run_dir(source.sparkSession, 'compared_passages')}/pairs")
     # A source is compared with a bounded number of documents in one task.
     blocks = pairs.groupBy("source_id").agg(F.ceil(F.count("*") / MEMBERS_AT_ONCE).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")
-    members = pairs.join(blocks, "source_id").select("doc_id", "source_id", block, "areas")
+    members = pairs.join(blocks, "source_id").select("doc_id", "source_id", block, "places")
     sources = blocks.select(F.col("source_id").alias("doc_id"), "source_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    needs = members.unionByName(sources.withColumn("areas", F.lit(None).cast(members.schema["areas"].dataType)))
-    texts = source.join(needs, "doc_id").select("source_id", "text", "block", "doc_id", "areas")
+    needs = members.unionByName(sources.withColumn("places", F.lit(None).cast(members.schema["places"].dataType)))
+    texts = source.join(needs, "doc_id").select("source_id", "text", "block", "doc_id", "places")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, runs = None, np.zeros(0, np.uint64)
@@ -133,20 +150,22 @@ def repeated_passages(
             ends = np.searchsorted(text, np.arange(chunk.num_rows + 1))
             rows = []
             names = zip(*(chunk.column(c).to_pylist() for c in (0, 2, 3, 4)))
-            for i, (source_id, number, doc_id, areas) in enumerate(names):
+            for i, (source_id, number, doc_id, places) in enumerate(names):
                 own = key[ends[i] : ends[i + 1]]
-                if areas is None:
+                if places is None:
                     same = held == (source_id, number)  # rows with one id count together
                     held, runs = (source_id, number), np.union1d(runs, own) if same else np.unique(own)
                 elif len(runs):
                     near = np.minimum(np.searchsorted(runs, own), len(runs) - 1)
-                    common = (runs[near] == own) & shared_areas(areas, len(own))
-                    rows += [(doc_id, source_id, a, b + size - 1) for a, b in passages(common, length, needed)]
+                    rows += [
+                        (doc_id, source_id, a, b + size - 1) for a, b in passages(runs[near] == own, length, needed)
+                        if any(a <= place < b for place in places)
+                    ]
             columns = list(zip(*rows)) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "source_id", "first_word", "end_word"])
 
     return (
-        texts.repartition("source_id", "block").sortWithinPartitions("source_id", "block", F.col("areas").isNotNull(), "doc_id")
+        texts.repartition("source_id", "block").sortWithinPartitions("source_id", "block", F.col("places").isNotNull(), "doc_id")
         .mapInArrow(compare, "doc_id long, source_id long, first_word long, end_word long")
     )
 

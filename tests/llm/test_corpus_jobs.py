@@ -146,6 +146,19 @@ def test_shared_passages_are_found_and_cut(spark, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_stock_phrases_do_not_hide_a_passage(spark):
+    # Made-up texts: unrelated earlier ones hold pieces of the passage that the last two share, each alone or all in one.
+    shared = prose(20, 50).split()
+    pieces = [" ".join(shared[i : i + 20]) for i in range(0, 31, 2)]
+    alone = [prose(200 + i, 40) + " " + piece + " " + prose(300 + i, 40) for i, piece in enumerate(pieces)]
+    apart = [" ".join(shared[i : i + 19]) for i in (0, 19, 38)]
+    together = " ".join(piece + " " + prose(400 + i, 40) for i, piece in enumerate(apart))
+    for earlier in (alone, [together]):
+        texts = [*earlier, prose(21, 80) + " " + " ".join(shared), " ".join(shared) + " " + prose(22, 80)]
+        found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+        assert [tuple(r) for r in found.collect()] == [(len(texts) - 1, len(texts) - 2, 0, 50)]
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, no_docs):
     items = [(1, " ".join(prose(2, 120).split()[20:45])), (2, "ONE, two!"), (3, None), (4, ""), (5, prose(77, 30)), (1, "one")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
