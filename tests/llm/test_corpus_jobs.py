@@ -159,6 +159,23 @@ def test_stock_phrases_do_not_hide_a_passage(spark):
         assert [tuple(r) for r in found.collect()] == [(len(texts) - 1, len(texts) - 2, 0, 50)]
 
 
+def test_every_edited_passage_is_found(spark):
+    # Made-up texts: each of the later half holds 50 words of one of the earlier half, with one word changed.
+    pick, texts, edited = random.Random(6), [], []
+    for i in range(300):
+        words = prose(1000 + i, 50).split()
+        texts.append(prose(2000 + i, 60) + " " + " ".join(words) + " " + prose(3000 + i, 60))
+        words[pick.randint(5, 44)] = "edited"
+        edited.append(prose(4000 + i, 60) + " " + " ".join(words) + " " + prose(5000 + i, 60))
+    runs = [[tuple(t.split()[j : j + 5]) for j in range(len(t.split()) - 4)] for t in texts + edited]
+    similar = {
+        (300 + i, j) for i in range(300) for j in range(300)
+        if (a := set(runs[300 + i][60:106])) & (b := set(runs[j][60:106])) and 5 * len(a & b) >= 4 * len(a | b)}
+    rows = spark.createDataFrame(list(enumerate(texts + edited)), "doc_id bigint, text string")
+    got = {(r.doc_id, r.source_id) for r in passages.repeated_passages(rows).collect()}
+    assert got == similar and len(similar) == 300
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, no_docs):
     items = [(1, " ".join(prose(2, 120).split()[20:45])), (2, "ONE, two!"), (3, None), (4, ""), (5, prose(77, 30)), (1, "one")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
