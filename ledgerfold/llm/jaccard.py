@@ -118,7 +118,7 @@ def index_entries(members: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
         found_set.append(own[kept])
         found_spare.append(left[own[kept]])
         less = segment < tolerant[owner].astype(np.uint64)
-        found_key.append(mix((sums[at] - value)[less] ^ name[at[less]]) & ~np.uint64(1))
+        found_key.append(mix((sums[at] - value)[less] ^ name[at[less]]) & ~np.uint64(1) | (held[at[less]] == 1).astype(np.uint64))
         found_set.append(owner[less])
         found_spare.append(left[owner[less]])
     return np.concatenate(found_key).view(np.int64), np.concatenate(found_set), np.concatenate(found_spare)

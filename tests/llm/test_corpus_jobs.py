@@ -129,6 +129,18 @@ def test_a_popular_passage_does_not_hide_or_make_links(spark):
     assert got == dict(enumerate(group)) and 30 < len(set(group)) < 150
 
 
+def test_short_near_copies_share_an_index_key():
+    # Made-up sets of word-run hashes, as texts of 13 and 14 words have them; the second of each two differs in the last one.
+    pick = np.random.default_rng(8)
+    for size in (9, 10):
+        first = pick.integers(0, 2**63, (6000, size), dtype=np.uint64)
+        second = first.copy()
+        second[:, -1] = pick.integers(0, 2**63, 6000, dtype=np.uint64)
+        keys, of, _ = jaccard.index_entries(np.concatenate([first, second]).ravel(), np.full(12000, size), 80)
+        a, b = (set(zip((of[side] % 6000).tolist(), keys[side].tolist())) for side in (of < 6000, of >= 6000))
+        assert len({i for i, _ in a & b}) == 6000
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(90, 91), (91, 90)], "a bigint, b bigint")
     got = {r.id: r.component for r in connected_components(links).collect()}
