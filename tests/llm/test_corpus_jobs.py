@@ -269,3 +269,18 @@ def test_licences_are_found_and_inherited(spark):
     assert got == {
         "lib/LICENSE": ("MIT", "own", None), "lib/a/x.py": ("MIT", "inherited", "lib/LICENSE"), "lib/a/y.py": ("Apache-2.0", "own", None),
         "lib/a/b/COPYING": ("GPL-3.0", "own", None), "lib/a/b/c/z.py": ("GPL-3.0", "inherited", "lib/a/b/COPYING"), "other/q.py": (None, "none", None), None: (None, "none", None)}
+
+
+def test_standard_licences_are_told_apart(spark):
+    texts = {path.stem: path.read_text() for path in licences.TEXTS.glob("*.txt")}
+    # Made-up holders and code around the standard texts and notices.
+    rows = [(f"{name}/LICENSE", text.replace("Copyright (c)", "Copyright (c) 2020 Some Holder"), name) for name, text in texts.items()]
+    headings = [
+        ("MIT License", "MIT"), ("The MIT License (MIT)", "MIT"), ("Licensed under the MIT License", "MIT"), ("SPDX-License-Identifier: MIT", "MIT"),
+        ("BSD 3-Clause License", "BSD-3-Clause"), ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "GPL-2.0"),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", "LGPL-2.1"), ("// SPDX-License-Identifier: Zlib OR MIT", "Zlib OR MIT"),
+        ("# " + texts["MIT"].split("\n\n")[2].replace("\n", "\n# ") + "\n\nimport os\nprint(os.name)", "MIT"),
+    ]
+    rows += [(f"h{i}/x.py", text, name) for i, (text, name) in enumerate(headings)]
+    got = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string, name string")).collect()}
+    assert got == {path: name for path, _, name in rows}
