@@ -41,8 +41,10 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def with_length(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    changed = changed.where(F.length(F.trim("text")) > 0)
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """``changed`` without the texts that became empty; those of ``docs`` that were empty before stay."""
+    filled = F.coalesce(F.length(F.trim("text")) > 0, F.lit(False))
+    changed = changed.where(filled).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(docs.columns).unionAll(docs.where(~filled))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerfold.llm import decontaminate, jaccard, language_model, licences, packing, passages, quality, revisits, search, token_files
 from ledgerfold.llm.components import connected_components
 
@@ -158,6 +159,13 @@ def test_shared_passages_are_found_and_cut(spark, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_only_texts_that_were_cut_away_are_dropped(spark):
+    rows = [(1, "some words", 10), (2, "copied words", 12), (3, None, None), (4, "", 0), (5, "  ", 2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int")
+    cut = docs.withColumn("text", F.when(F.col("doc_id") == 2, " ").otherwise(F.col("text")))
+    assert [tuple(r) for r in corpus_pipeline.with_length(docs, cut).orderBy("doc_id").collect()] == [rows[0], *rows[2:]]
+
+
 def test_stock_phrases_do_not_hide_a_passage(spark):
     # Made-up texts: unrelated earlier ones hold pieces of the passage that the last two share, each alone or all in one.
     shared = prose(20, 50).split()
