@@ -9,7 +9,7 @@ Each text is compared with the first document that holds the same key, and only
 passages that hold up word run by word run are reported. A key may also belong to
 a stock phrase that stands in unrelated documents. Where a text's key lies in no
 passage found so far, the text is compared with the key's next holders, each time
-with twice as many, until the key is covered or has no earlier holder left.
+with three times as many, until the key is covered or has no earlier holder left.
 """
 
 from __future__ import annotations
