@@ -64,8 +64,8 @@ class Words:
         return np.diff(self.first)
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Lower-case A-Z and cut every text at spaces and \\t..\\r. Null counts as empty."""
+def words_of(texts: pa.Array, lower: bool = True) -> Words:
+    """Lower-case A-Z, unless told not to, and cut every text at spaces and \\t..\\r. Null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     n = len(texts)
     _, offsets, data = texts.buffers()
@@ -80,7 +80,7 @@ def words_of(texts: pa.Array) -> Words:
     begin = np.flatnonzero(inside & (~before | edge[:-1]))
     end = np.flatnonzero(inside & (~after | edge[1:])) + 1
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER_VALUES[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
+    np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
     key = mix((sums[end] - sums[begin]) * _power_table(pow(_BASE, -1, 2**64), len(raw) + 1)[begin])
     first = np.searchsorted(begin, off)
     return Words(key, np.repeat(np.arange(n), np.diff(first)), first, begin, end, off)
