@@ -20,6 +20,7 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.boosting import fit_boosted, fit_folds
 from ledgerfold.operators.metrics import auc_value
 from ledgerfold.operators.models import (
     MISSING,
@@ -224,6 +225,48 @@ def default_stacked_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stacked_scores(Tables(spark, sf_dir).applicants)
 
 
+# ---------------------------------------------------------------- boosting
+
+def boosted_scores(t: Tables, k: int = K, seed: int = 0) -> DataFrame:
+    """Boosted trees with early stopping beside a forest, on the wide feature
+    table and the same stratified folds.
+
+    A training applicant's fold serves neither for fitting nor for stopping the
+    models that score it; a test applicant gets the mean over the fold models.
+    The run log holds each fold's number of trees and both AUCs.
+    """
+    spark = t.spark
+    out = run_dir(spark, "default_boosted_scores")
+    everyone = Tables(spark, t.base_dir)
+    # The wide table leaves out applicants of gender XNA; with an unknown gender they stay and are scored too.
+    everyone.applicants = t.applicants.withColumn("code_gender", F.nullif("code_gender", F.lit("XNA")))
+    folds = materialize(default_folds(everyone.applicants, k, seed).select(KEY, "fold"), f"{out}/folds")
+    prepared, _ = tree_features(feature_matrix(everyone).join(folds, KEY, "left"))
+    rows = materialize(prepared.select(KEY, LABEL, "fold", "features"), f"{out}/features")
+    train, test = rows.where("fold is not null"), rows.where("fold is null")
+    models = fit_folds(k, lambda f: fit_boosted(train.where(F.col("fold") != f), KEY, LABEL, seed=seed))
+    boosted = None
+    for f, model in enumerate(models):
+        part = model.score(train.where(F.col("fold") == f).unionAll(test), "boosted").select(KEY, "fold", "boosted")
+        boosted = part if boosted is None else boosted.unionAll(part)
+    boosted = boosted.groupBy(KEY, "fold").agg(F.avg("boosted").alias("boosted"))
+    trees, _ = oof_scores(rows, KEY, LABEL, "fold", lambda: forest(seed), k, positive_probability)
+    scores = materialize(boosted.join(trees.select(KEY, F.col("score").alias("forest")), KEY), f"{out}/scores")
+    labelled = scores.join(rows.select(KEY, LABEL), KEY)
+    log_run(spark, "default_boosted_scores", [
+        {"fold": f, "trees": len(model.trees), "rounds": len(model.watched_auc),
+         "boosted_auc": auc_value(labelled.where(F.col("fold") == f), LABEL, "boosted"),
+         "forest_auc": auc_value(labelled.where(F.col("fold") == f), LABEL, "forest")}
+        for f, model in enumerate(models)], {"k": k, "seed": seed})
+    write_csv(scores.where("fold is null").select(KEY, "boosted"), f"{out}/predictions")
+    split = F.when(F.col("fold").isNull(), "test").otherwise("train").alias("split")
+    return scores.select(KEY, split, "fold", "boosted", "forest")
+
+
+def default_boosted_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return boosted_scores(Tables(spark, sf_dir))
+
+
 # ---------------------------------------------------------------- importance
 
 def feature_importance(applicants: DataFrame, k: int = K, seed: int = 0, threshold: float = 0.01) -> DataFrame:
