@@ -8,6 +8,8 @@ engines can reproduce it (md5 plus a hex-to-integer conversion).
 
 from __future__ import annotations
 
+from math import pi
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,11 @@ def seeded_hash(seed: int, *keys: Column | str) -> Column:
 def seeded_uniform(seed: int, *keys: Column | str) -> Column:
     """A value in [0, 1) derived from the seeded hash."""
     return seeded_hash(seed, *keys).cast("double") / F.lit(HASH_SPACE)
+
+
+def seeded_normal(seed: int, *keys: Column | str) -> Column:
+    """A draw from the standard normal distribution that depends on the seed and the keys alone (Box-Muller)."""
+    def uniform(which: int) -> Column:  # inside (0, 1), from the upper 53 bits of a hash
+        return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(which), *keys), 11) + 0.5) / float(1 << 53)
+
+    return F.sqrt(-2 * F.log(uniform(0))) * F.cos(2 * pi * uniform(1))

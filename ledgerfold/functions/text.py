@@ -8,6 +8,9 @@ character, as it does in Python.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -119,3 +122,17 @@ def pad_right(ids: Column, length: int, pad: int = PAD_ID) -> Column:
     """First ``length`` ids, right-padded with ``pad``."""
     head = F.slice(ids, 1, length)
     return F.concat(head, F.array_repeat(F.lit(pad), F.greatest(F.lit(0), F.lit(length) - F.size(head))))
+
+
+def replace_terms(text: Column, terms: Mapping[str, str]) -> tuple[Column, Column]:
+    """(text with all terms replaced, number of replacements), read once from left to right.
+
+    A term matches anywhere, also inside words. Of several that match at one place the
+    longest is replaced, and a replacement is never read again.
+    """
+    pattern = F.lit("|".join(re.escape(t) for t in sorted(terms, key=len, reverse=True)))
+    by_term = F.create_map(*[F.lit(x) for pair in terms.items() for x in pair])
+    found = F.regexp_extract_all(text, pattern, 0)
+    between = F.split(text, pattern, -1)  # the same scan, so there is one piece more than terms
+    pieces = F.zip_with(between, found, lambda b, t: F.concat(b, F.coalesce(F.try_element_at(by_term, t), F.lit(""))))
+    return F.array_join(pieces, ""), F.when(text.isNotNull(), F.size(found)).cast("int")

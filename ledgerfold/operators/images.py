@@ -241,6 +241,16 @@ def box_mean(px: Column, side: int, radius: int = 1) -> Column:
     return F.transform(positions(side * side), at)
 
 
+def blocks(px: str, side: int) -> Column:
+    """Each pixel's 3 x 3 block as an array, row by row, with the edge repeated outside the image."""
+    def block(p: Column) -> Column:
+        rows = [F.greatest(F.lit(0), F.least(F.lit(side - 1), (p / side).cast("int") + d)) for d in (-1, 0, 1)]
+        columns = [F.greatest(F.lit(0), F.least(F.lit(side - 1), p % side + d)) for d in (-1, 0, 1)]
+        return F.array(*[F.get(px, y * side + x) for y in rows for x in columns])
+
+    return F.transform(positions(side * side), block)
+
+
 def softmax(logits: Column) -> Column:
     m = F.array_max(logits)
     e = F.transform(logits, lambda z: F.exp(z - m))

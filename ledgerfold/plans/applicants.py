@@ -258,6 +258,49 @@ APPLICANT_DESCRIBE_BY_TARGET_SQL = " UNION ALL ".join(
 )
 
 
+def split_drift(applicants: DataFrame, exclude=("sk_id_curr", "target")) -> DataFrame:
+    """Null shares of every column among training and test applicants, and how far apart their values lie.
+
+    The distance is the largest gap between the two cumulative distributions for
+    numbers and half the summed differences of the values' shares for text. All columns are counted
+    value by value at once, and one sort gives the running shares of all of them.
+    """
+    columns = [c for c in applicants.columns if c not in exclude]
+    text = set(string_columns(applicants))
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(c in text).alias("is_text"), (F.lit(None) if c in text else F.col(c)).cast("double").alias("number"),
+                 (F.col(c) if c in text else F.lit(None)).cast("string").alias("word"))
+        for c in columns])
+    test = F.col("target").isNull()
+    counts = applicants.select(test.alias("_test"), F.explode(cells).alias("_c")).groupBy("_c").agg(
+        F.count_if(~F.col("_test")).alias("a"), F.count_if(F.col("_test")).alias("b")).select("_c.*", "a", "b")
+    present = F.col("number").isNotNull() | F.col("word").isNotNull()
+    run = ordered_running(
+        counts, [F.col("column_name"), F.col("number"), F.col("word")],
+        {"up_a": F.when(present, F.col("a")).otherwise(0), "up_b": F.when(present, F.col("b")).otherwise(0)})
+    totals = run.groupBy("column_name").agg(
+        F.sum(F.when(present, F.col("a")).otherwise(0)).alias("has_a"), F.sum(F.when(present, F.col("b")).otherwise(0)).alias("has_b"),
+        F.sum("a").alias("all_a"), F.sum("b").alias("all_b"), F.max("up_a").alias("end_a"), F.max("up_b").alias("end_b"))
+
+    def share(part: Column, whole: str) -> Column:
+        return F.try_divide(part.cast("double"), F.col(whole))
+
+    # A column's running counts begin where the column before it ended.
+    gap = F.abs(share(F.col("up_a") - F.col("end_a") + F.col("has_a"), "has_a") - share(F.col("up_b") - F.col("end_b") + F.col("has_b"), "has_b"))
+    apart = F.abs(share(F.col("a"), "has_a") - share(F.col("b"), "has_b"))
+    found = run.join(F.broadcast(totals), "column_name").groupBy("column_name").agg(
+        F.first(share(F.col("all_a") - F.col("has_a"), "all_a")).alias("train_null_share"),
+        F.first(share(F.col("all_b") - F.col("has_b"), "all_b")).alias("test_null_share"),
+        F.max(F.when(present & ~F.col("is_text"), gap)).alias("_gap"), (F.sum(F.when(present & F.col("is_text"), apart)) / 2).alias("_apart"))
+    names = applicants.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", "train_null_share", "test_null_share", F.coalesce("_gap", "_apart").alias("distance"))
+
+
+def applicant_split_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return split_drift(Tables(spark, sf_dir).applicants)
+
+
 def correlations(df: DataFrame, columns=CORRELATED_COLUMNS) -> DataFrame:
     """Pearson correlation of every column pair over pairwise-complete rows,
     all pairs in one aggregation pass."""

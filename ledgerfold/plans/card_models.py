@@ -128,6 +128,42 @@ def card_forward_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forward_selection(Tables(spark, sf_dir))
 
 
+FEATURE_COUNTS = (5, 10, 15, 16)
+
+
+def feature_count_sweep(t: Tables, counts=FEATURE_COUNTS, k: int = 5, seed: int = 0) -> DataFrame:
+    """Out-of-fold error of forests on the n most important transaction features, for several n.
+
+    Features are ranked once, so each set begins with the smaller one. All sets are cut
+    from the same stored vectors and judged on the same folds.
+    """
+    spark = t.spark
+    table = t.cards.where(F.col(LABEL).isNotNull()).select(KEY, LABEL).join(card_rollup(t.cards, t.card_transactions), KEY, "left")
+    names = numeric_columns(table, (KEY, LABEL))
+    filled = fill_numeric(table.join(outlier_folds(t.cards, k, seed).select(KEY, "fold"), KEY), names)
+    rows = cut_lineage(feature_pipeline(names, []).fit(filled).transform(filled).select(KEY, LABEL, "fold", "features"))
+
+    def forest():
+        return RandomForestRegressor(labelCol=LABEL, numTrees=40, maxDepth=5, minInstancesPerNode=20, seed=seed)
+
+    importance = forest().fit(rows).featureImportances.toArray()
+    ranked = sorted(range(len(names)), key=lambda i: (-importance[i], names[i]))
+    log_run(spark, "card_feature_count_sweep", [{"feature": names[i], "importance": float(importance[i])} for i in ranked], {"k": k, "seed": seed})
+    errors = []
+    for n in counts:
+        cut = VectorSlicer(inputCol="features", outputCol="some", indices=ranked[:n]).transform(rows)
+        scores, _ = oof_scores(cut.select(KEY, LABEL, "fold", F.col("some").alias("features")), KEY, LABEL, "fold", forest, k, prediction_of)
+        errors.append(float(rmse_value(scores.join(rows.select(KEY, LABEL), KEY), LABEL, "score")))
+    best = errors.index(min(errors))
+    return spark.createDataFrame(
+        [(n, [names[i] for i in ranked[:n]], e, int(j == best)) for j, (n, e) in enumerate(zip(counts, errors))],
+        "n int, features array<string>, rmse double, chosen int")
+
+
+def card_feature_count_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return feature_count_sweep(Tables(spark, sf_dir))
+
+
 def subspace_ensemble(t: Tables, models: int = 6, k: int = 5, seed: int = 0) -> DataFrame:
     """Forests on random feature subsets with random depths; their
     out-of-fold (training cards) and fold-averaged (test cards) scores are

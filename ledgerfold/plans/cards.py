@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.functions.scalars import elapsed_days, month_start_ts, safe_div
+from ledgerfold.functions.scalars import MICROS_PER_DAY, elapsed_days, month_start_ts, safe_div
 from ledgerfold.operators.aggregate import mode_lowest
+from ledgerfold.operators.joins import spread_join
 from ledgerfold.operators.metrics import regression_report
 from ledgerfold.operators.splits import holdout, seeded_permutation, stratified_folds
 from ledgerfold.sources.tables import Tables
@@ -570,3 +571,78 @@ WITH h AS (
 ), f AS (SELECT c.*, fo.fold FROM cards c LEFT JOIN fo USING (card_id))
 SELECT c.card_id, c.fold, {_oof_sql(1)}, {_oof_sql(2)}, {_oof_sql(3)} FROM f c
 """
+
+
+# ---------------------------------------------------------------- merchants of a card
+
+MERCHANT_ATTRIBUTES = ["active_months", "monthly_purchases", "mean_amount"]
+
+
+def merchant_profile(tx: DataFrame) -> DataFrame:
+    """Per card and period (history or new-merchant), how its merchants trade: each
+    purchase carries its merchant's attributes, so a merchant weighs as often as the card bought there."""
+    t = unique_rows(tx).where(F.col("merchant_id").isNotNull()).select(
+        "card_id", "merchant_id", "purchase_date", "purchase_amount",
+        F.when(F.col("month_lag") <= 0, "history").otherwise("new").alias("period"))
+    months = t.groupBy("merchant_id", F.trunc("purchase_date", "month").alias("_month")).agg(
+        F.count("*").alias("_n"), F.sum("purchase_amount").alias("_amount"))
+    merchants = months.groupBy("merchant_id").agg(
+        F.count("_month").alias("active_months"), (F.sum("_n") / F.count("_month")).alias("monthly_purchases"),
+        (F.sum("_amount") / F.sum("_n")).alias("mean_amount"))
+    figures = []
+    for name in MERCHANT_ATTRIBUTES:
+        figures += [F.avg(name).alias(f"{name}_mean"), F.min(name).alias(f"{name}_min"), F.max(name).alias(f"{name}_max"),
+                    F.stddev_samp(name).alias(f"{name}_std")]
+    return spread_join(t.select("card_id", "merchant_id", "period"), merchants, "merchant_id", "card_id").groupBy("card_id", "period").agg(
+        F.count("*").alias("purchases"), F.count_distinct("merchant_id").alias("merchants"), *figures)
+
+
+def card_merchant_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return merchant_profile(Tables(spark, sf_dir).card_transactions)
+
+
+_MERCHANT_FIGURES_SQL = ", ".join(
+    f"avg({c}) {c}_mean, min({c}) {c}_min, max({c}) {c}_max, stddev_samp({c}) {c}_std" for c in MERCHANT_ATTRIBUTES)
+
+CARD_MERCHANT_PROFILE_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM card_transactions WHERE merchant_id IS NOT NULL),
+m AS (
+  SELECT merchant_id, count(DISTINCT date_trunc('month', purchase_date)) active_months,
+    count(*) / count(DISTINCT date_trunc('month', purchase_date)) monthly_purchases, avg(purchase_amount) mean_amount
+  FROM t GROUP BY 1
+)
+SELECT card_id, CASE WHEN month_lag <= 0 THEN 'history' ELSE 'new' END period, count(*) purchases,
+  count(DISTINCT merchant_id) merchants, {_MERCHANT_FIGURES_SQL}
+FROM t JOIN m USING (merchant_id) GROUP BY 1, 2
+"""
+
+
+# ---------------------------------------------------------------- offset from the latest purchase
+
+PERIOD_DAYS = 30
+
+
+def latest_offset(tx: DataFrame) -> DataFrame:
+    """Every history purchase with its card's latest one and the number of 30-day steps
+    between them (1 for the latest, 0 up to 30 days before, ...), beside the stored month offset."""
+    history = tx.where(F.col("month_lag") <= 0).select("card_id", "merchant_id", "purchase_date", "month_lag")
+    latest = history.groupBy("card_id").agg(F.max("purchase_date").alias("latest"))
+    apart = F.timestamp_diff("MICROSECOND", F.col("latest"), F.col("purchase_date"))
+    offset = (F.floor(apart / F.lit(PERIOD_DAYS * MICROS_PER_DAY)) + 1).cast("int")
+    return spread_join(history, latest, "card_id", "purchase_date").select(
+        "card_id", "merchant_id", "purchase_date", "month_lag", "latest", offset.alias("offset"),
+        F.when(offset == F.col("month_lag"), 1).otherwise(0).alias("agrees"))
+
+
+def transaction_latest_offset(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return latest_offset(Tables(spark, sf_dir).card_transactions)
+
+
+TRANSACTION_LATEST_OFFSET_SQL = """
+WITH h AS (
+  SELECT card_id, merchant_id, purchase_date, month_lag, max(purchase_date) OVER (PARTITION BY card_id) latest
+  FROM card_transactions WHERE month_lag <= 0
+),
+o AS (SELECT *, (floor(epoch_us(purchase_date - latest) / 2592000000000.0) + 1)::INT "offset" FROM h)
+SELECT *, CASE WHEN "offset" = month_lag THEN 1 ELSE 0 END agrees FROM o
+"""

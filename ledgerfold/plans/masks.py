@@ -203,6 +203,47 @@ SELECT vec_id, y::INT y, x::INT x, sc scaled, blur, 4 * sc - 4 * blur + 128 cont
 """
 
 
+def edge_filtered_pixels(images: DataFrame, side: int = SIDE) -> DataFrame:
+    """Gaussian and median smoothing and Sobel and Roberts edges of the unit pixel values.
+    Outside the image the nearest pixel inside counts, so borders make no edges of their own."""
+    lo, hi = F.array_min("px"), F.array_max("px")
+    unit = images.select("vec_id", F.transform("px", lambda v: F.when(hi == lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo))).alias("_u"))
+    # One row for each pixel with its 3 x 3 block, top row first.
+    pixels = im.to_pixels(unit, "vec_id", {"b": im.blocks("_u", side)}, side)
+    b = [F.get("b", F.lit(i)) for i in range(9)]
+    gaussian = (b[0] + 2 * b[1] + b[2] + 2 * b[3] + 4 * b[4] + 2 * b[5] + b[6] + 2 * b[7] + b[8]) / 16
+    across = ((b[2] + 2 * b[5] + b[8]) - (b[0] + 2 * b[3] + b[6])) / 4
+    down = ((b[6] + 2 * b[7] + b[8]) - (b[0] + 2 * b[1] + b[2])) / 4
+    falling, rising = b[4] - b[8], b[5] - b[7]
+    return pixels.select(
+        "vec_id", "y", "x", gaussian.alias("gaussian"), F.get(F.array_sort("b"), F.lit(4)).alias("median"),
+        F.sqrt((across * across + down * down) / 2).alias("sobel"), F.sqrt((falling * falling + rising * rising) / 2).alias("roberts"))
+
+
+def pixel_edge_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return edge_filtered_pixels(image_table(spark, sf_dir))
+
+
+PIXEL_EDGE_FILTERS_SQL = f"""
+WITH {_IMAGES_SQL},
+l AS (SELECT vec_id, min(v) lo, max(v) hi FROM pix GROUP BY 1),
+u AS (SELECT vec_id, i // 8 y, i % 8 x, CASE WHEN hi = lo THEN 0.0 ELSE (v - lo) / (hi - lo) END v FROM pix JOIN l USING (vec_id)),
+o AS (SELECT a.range - 1 dy, b.range - 1 dx FROM range(3) a, range(3) b),
+n AS (
+  SELECT p.vec_id, p.y, p.x, dy, dx, q.v FROM u p, o
+  JOIN u q ON q.vec_id = p.vec_id AND q.y = greatest(0, least(7, p.y + dy)) AND q.x = greatest(0, least(7, p.x + dx))
+),
+g AS (
+  SELECT vec_id, y, x, sum(v * (2 - abs(dy)) * (2 - abs(dx))) / 16 gaussian, median(v) median,
+    sum(v * dx * (2 - abs(dy))) / 4 gx, sum(v * dy * (2 - abs(dx))) / 4 gy,
+    sum(CASE WHEN dy = 0 AND dx = 0 THEN v WHEN dy = 1 AND dx = 1 THEN -v ELSE 0 END) a,
+    sum(CASE WHEN dy = 0 AND dx = 1 THEN v WHEN dy = 1 AND dx = 0 THEN -v ELSE 0 END) b
+  FROM n GROUP BY 1, 2, 3
+)
+SELECT vec_id, y::INT y, x::INT x, gaussian, median, sqrt((gx * gx + gy * gy) / 2) sobel, sqrt((a * a + b * b) / 2) roberts FROM g
+"""
+
+
 # ---------------------------------------------------------------- census
 
 def size_census(vectors: DataFrame, width: int = SIDE) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfold.functions.hashing import seeded_normal
 from ledgerfold.functions.text import (
     EOS_ID,
     RESERVED_WORDS,
@@ -30,6 +31,7 @@ from ledgerfold.functions.text import (
     mask_numbers,
     masked_digit_count,
     pad_right,
+    replace_terms,
     words,
 )
 from ledgerfold.operators.ordering import ordered_running
@@ -305,3 +307,60 @@ p AS (SELECT doc_id, generate_subscripts(embedding, 1) i, unnest(embedding)::DOU
 m AS (SELECT doc_id, i, avg(x) a FROM p GROUP BY 1, 2)
 SELECT n.doc_id, n.n_tokens, (SELECT list(a ORDER BY i) FROM m WHERE m.doc_id = n.doc_id) mean_vector FROM n
 """
+
+
+# ---------------------------------------------------------------- spelling corrections
+
+#: Spellings and their corrections.
+CORRECTIONS = {
+    "howdoes": "how does", "howdo": "how do", "theatre": "theater", "that": "the", "the": "that",
+    "thing": "object", "ing": "in", "in": "on",
+}
+
+
+def replaced_terms(docs: DataFrame, terms: dict[str, str] = CORRECTIONS) -> DataFrame:
+    """Texts with all listed spellings corrected in one pass, so that no correction is corrected again."""
+    corrected, replaced = replace_terms(F.col("text"), terms)
+    return docs.select("doc_id", corrected.alias("corrected"), replaced.alias("replaced"))
+
+
+def question_term_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return replaced_terms(texts(spark, sf_dir))
+
+
+_TERMS_SQL = "|".join(sorted(CORRECTIONS, key=len, reverse=True))
+_CORRECTIONS_SQL = "MAP {" + ", ".join(f"'{a}': '{b}'" for a, b in CORRECTIONS.items()) + "}"
+
+QUESTION_TERM_REPLACE_SQL = f"""
+WITH t AS (SELECT doc_id, regexp_split_to_array(text, '{_TERMS_SQL}') between_, regexp_extract_all(text, '{_TERMS_SQL}') terms FROM documents)
+SELECT doc_id,
+  CASE WHEN terms IS NOT NULL THEN array_to_string(list_transform(between_, lambda b, i: b || coalesce({_CORRECTIONS_SQL}[terms[i]], '')), '') END corrected,
+  len(terms)::INT replaced
+FROM t
+"""
+
+
+# ---------------------------------------------------------------- embedding table
+
+def embedding_table(vocab: DataFrame, vectors: DataFrame, seed: int = 0) -> DataFrame:
+    """A vector for every vocabulary word: its own where ``vectors`` has one, else noise.
+
+    Noise follows a normal distribution with the mean and deviation of all stored components and is
+    computed from the seed, the word and the position, so no partitioning changes it.
+    """
+    own = vectors.where(F.col("embedding").isNotNull()).select(F.col("vec_id").cast("bigint").alias("_vec_id"), "embedding")
+    spread = own.select(F.size("embedding").alias("_n"), F.explode("embedding").alias("_x")).agg(
+        F.coalesce(F.max("_n"), F.lit(0)).alias("length"), F.avg("_x").alias("mean"), F.stddev_pop("_x").alias("deviation")).first()
+    named = F.when(F.col("id") >= len(RESERVED_WORDS), F.col("id").cast("bigint"))
+    matched = vocab.join(own, named == F.col("_vec_id"), "left")
+    noise = F.array().cast("array<float>")
+    if spread["length"]:
+        places = F.sequence(F.lit(1), F.lit(spread["length"]))
+        noise = F.transform(places, lambda i: (spread["mean"] + spread["deviation"] * seeded_normal(seed, F.col("word"), i)).cast("float"))
+    return matched.select(
+        "id", "word", F.when(F.col("_vec_id").isNotNull(), 1).otherwise(0).alias("known"),
+        F.coalesce(F.col("embedding").cast("array<float>"), noise).alias("vector"))
+
+
+def question_embedding_table(spark: SparkSession, sf_dir: str, seed: int = 0) -> DataFrame:
+    return embedding_table(vocabulary(texts(spark, sf_dir)), Tables(spark, sf_dir).embeddings, seed)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.operators.models import oof_scores, positive_probability
+from ledgerfold.operators.quantiles import exact_quantiles
 from ledgerfold.plans.sessions import revenue_snapshots, snapshot_starts
 from ledgerfold.session import cut_lineage
 from ledgerfold.sources.sessions import total, visit_date, write_flat_sessions
@@ -113,4 +114,60 @@ def revenue_two_stage_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return two_stage(Tables(spark, sf_dir).web_sessions)
 
 
-__all__ = ["forecast", "two_stage", "snapshot_starts"]
+CUTOFF_PERCENTILES = range(20, 100)
+
+
+def out_of_fold_revenue(snapshots: DataFrame, k: int = VISITOR_FOLDS, seed: int = 0) -> DataFrame:
+    """Every snapshot row with a revenue prediction from a model that never saw its visitor."""
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        snapshots.withColumn("row", F.concat_ws("|", "start_date", "full_visitor_id"))
+        .withColumn("fold", F.pmod(F.xxhash64("full_visitor_id"), F.lit(k)).cast("int")))
+    scores, _ = oof_scores(
+        rows, "row", "target", "fold", lambda: RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, minInstancesPerNode=20, seed=seed), k,
+        lambda df: df.withColumn("score", F.greatest(F.col("prediction"), F.lit(0.0))))
+    return rows.select("row", "start_date", "full_visitor_id", "target").join(scores.select("row", F.col("score").alias("prediction")), "row").drop("row")
+
+
+def cutoff_errors(predictions: DataFrame, percentiles=CUTOFF_PERCENTILES) -> tuple[DataFrame, float | None]:
+    """Error of setting predictions below each percentile to zero, and the error without any cutoff.
+
+    Predictions are counted and their squared errors summed between neighbouring cutoffs,
+    in one pass; running sums over these few rows then give every cutoff's figures.
+    """
+    spark = predictions.sparkSession
+    found = exact_quantiles(predictions, "prediction", [p / 100 for p in percentiles])
+    cutoffs = [found[p / 100] for p in percentiles]
+    passed = F.size(F.filter(F.array(*[F.lit(c).cast("double") for c in cutoffs]), lambda c: c <= F.col("prediction")))
+    parts = {r["passed"]: r for r in predictions.groupBy(passed.alias("passed")).agg(
+        F.count("*").alias("n"), F.sum((F.col("prediction") - F.col("target")) ** 2).alias("kept"), F.sum(F.col("target") ** 2).alias("zeroed")).collect()}
+    n = sum(r["n"] for r in parts.values())
+    rows = []
+    for p, cutoff in zip(percentiles, cutoffs):
+        if not n:
+            rows.append((p, None, 0, None))
+            continue
+        reached = sum(c <= cutoff for c in cutoffs)  # equal cutoffs have equal figures
+        below = [r for i, r in parts.items() if i < reached]
+        error = sum(r["zeroed"] for r in below) + sum(r["kept"] for i, r in parts.items() if i >= reached)
+        rows.append((p, cutoff, sum(r["n"] for r in below), (error / n) ** 0.5))
+    best = min(rows, key=lambda r: (r[3] or 0.0, r[0]))[0]
+    plain = (sum(r["kept"] for r in parts.values()) / n) ** 0.5 if n else None
+    return spark.createDataFrame([(*r, int(r[0] == best)) for r in rows], "percentile int, threshold double, zeroed bigint, rmse double, chosen int"), plain
+
+
+def cutoff_search(sessions: DataFrame, seed: int = 0) -> DataFrame:
+    """Which share of the smallest revenue predictions to set to zero, judged on unseen visitors."""
+    spark = sessions.sparkSession
+    out = run_dir(spark, "revenue_cutoff_search")
+    snapshots = materialize(revenue_snapshots(sessions), f"{out}/snapshots")
+    predictions = materialize(out_of_fold_revenue(snapshots, seed=seed), f"{out}/predictions")
+    table, plain = cutoff_errors(predictions)
+    log_run(spark, "revenue_cutoff_search", [{"rmse_without_cutoff": plain}], {"seed": seed, "folds": VISITOR_FOLDS})
+    return table
+
+
+def revenue_cutoff_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return cutoff_search(Tables(spark, sf_dir).web_sessions)
+
+
+__all__ = ["cutoff_search", "forecast", "two_stage", "snapshot_starts"]

@@ -8,7 +8,7 @@ from ledgerfold.session import local_session
 TABLES = [
     "applicants", "bureau_loans", "bureau_months", "prior_applications", "balance_months", "instalments",
     "web_sessions", "cards", "card_transactions", "shop_orders", "order_lines", "products",
-    "documents", "labels", "embeddings",
+    "documents", "labels", "embeddings", "house_sales", "macro",
 ]
 
 

@@ -1,3 +1,4 @@
+import bisect
 import math
 
 import pytest
@@ -96,3 +97,33 @@ def test_one_hot_shares_schema_and_flags(spark, sf_dir):
     cols = [c for c in oh.columns if c.startswith("code_gender__")]
     assert cols and oh.select(sum(F.col(c) for c in cols).alias("s")).distinct().collect()[0].s == 1
     assert all(c == c.lower() and all(ch.isalnum() or ch == "_" for ch in c) for c in oh.columns)
+
+
+def test_split_drift_against_plain_counts(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        table = Tables(spark, folder).applicants
+        rows = table.collect()
+        got = {r.column_name: r for r in A.split_drift(table).collect()}
+        assert set(got) == set(table.columns) - {"sk_id_curr", "target"}
+        for name, r in got.items():
+            sides = [[x[name] for x in rows if (x.target is None) == test] for test in (False, True)]
+            a, b = ([v for v in side if v is not None] for side in sides)
+            assert math.isclose(r.train_null_share, 1 - len(a) / len(sides[0]), abs_tol=1e-9)
+            assert math.isclose(r.test_null_share, 1 - len(b) / len(sides[1]), abs_tol=1e-9)
+            values = set(a + b)
+            if isinstance(next(iter(values)), str):
+                want = sum(abs(a.count(v) / len(a) - b.count(v) / len(b)) for v in values) / 2
+            else:
+                want = max(abs(bisect.bisect(sorted_a, v) / len(a) - bisect.bisect(sorted_b, v) / len(b))
+                           for sorted_a, sorted_b in [(sorted(a), sorted(b))] for v in values)
+            assert math.isclose(r.distance, want, abs_tol=1e-9), name
+
+
+def test_split_drift_is_symmetric_and_handles_empty_sides(spark):
+    rows = [(1, 1, 5.0, "a"), (2, 0, 7.0, None), (3, None, 7.0, "b"), (4, None, None, "b")]
+    df = spark.createDataFrame(rows, "sk_id_curr bigint, target int, x double, s string")
+    swapped = df.withColumn("target", F.when(F.col("target").isNull(), 1))
+    one, two = ({r.column_name: r.distance for r in A.split_drift(d).collect()} for d in (df, swapped))
+    assert one == two == {"x": 0.5, "s": 1.0}
+    assert {tuple(r)[1:] for r in A.split_drift(df.limit(0)).collect()} == {(None, None, None)}
+    assert {r.distance for r in A.split_drift(df.where("target is null")).collect()} == {None}

@@ -18,6 +18,8 @@ CASES = [
     (cards.transaction_duplicate_report, cards.TRANSACTION_DUPLICATE_REPORT_SQL),
     (cards.purchase_amount_histogram, cards.PURCHASE_AMOUNT_HISTOGRAM_SQL),
     (cards.card_regression_report, cards.CARD_REGRESSION_REPORT_SQL),
+    (cards.card_merchant_profile, cards.CARD_MERCHANT_PROFILE_SQL),
+    (cards.transaction_latest_offset, cards.TRANSACTION_LATEST_OFFSET_SQL),
     (cards.card_category_oof_target_means, cards.CARD_CATEGORY_OOF_TARGET_MEANS_SQL),
 ]
 

@@ -13,6 +13,7 @@ CASES = [
     (masks.pixel_normalize, masks.PIXEL_NORMALIZE_SQL),
     (masks.pixel_equalize, masks.PIXEL_EQUALIZE_SQL),
     (masks.pixel_box_blur, masks.PIXEL_BOX_BLUR_SQL),
+    (masks.pixel_edge_filters, masks.PIXEL_EDGE_FILTERS_SQL),
     (masks.image_size_census, masks.IMAGE_SIZE_CENSUS_SQL),
     (masks.photo_top_classes, masks.PHOTO_TOP_CLASSES_SQL),
     (masks.photo_confusion_report, masks.PHOTO_CONFUSION_REPORT_SQL),

@@ -1,3 +1,5 @@
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ CASES = [
     (questions.question_token_encode, questions.QUESTION_TOKEN_ENCODE_SQL),
     (questions.question_token_decode, questions.QUESTION_TOKEN_DECODE_SQL),
     (questions.word_vector_coverage, questions.WORD_VECTOR_COVERAGE_SQL),
+    (questions.question_term_replace, questions.QUESTION_TERM_REPLACE_SQL),
     (questions.question_mean_vectors, questions.QUESTION_MEAN_VECTORS_SQL),
 ]
 
@@ -80,3 +83,32 @@ def test_decode_round_trip(spark, sf_dir):
                           F.size(T.clean_tokens(F.col("text"))).alias("n"))
     j = dec.join(cleaned, "doc_id").where((F.col("n") <= 29) & F.col("c").isNotNull())
     assert j.where(F.col("decoded") != F.col("c")).count() == 0
+
+
+def test_terms_are_replaced_once(spark):
+    rows = [(1, "nothing in that theatre"), (2, None), (3, ""), (4, "ininthethat\n howdoes\u00a0howdo \u00fc"), (5, "no match\n"), (6, "thing")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.corrected, r.replaced) for r in questions.replaced_terms(df).collect()}
+    assert got == {
+        1: ("noobject on the theater", 4), 2: (None, None), 3: ("", 0), 4: ("ononthatthe\n how does\u00a0how do \u00fc", 6),
+        5: ("no match\n", 0), 6: ("object", 1)}
+
+
+def test_embedding_table(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        docs, vectors = questions.texts(spark, folder), questions.Tables(spark, folder).embeddings
+        vocab = questions.vocabulary(docs)
+        rows = questions.embedding_table(vocab, vectors, seed=3).collect()
+        own = {r.vec_id: r.embedding for r in vectors.collect() if r.embedding is not None}
+        assert sorted(r.id for r in rows) == sorted(r.id for r in vocab.collect())
+        assert all(r.known == int(r.id >= 3 and r.id in own) and (not r.known or r.vector == own[r.id]) for r in rows)
+        noise = {r.word: tuple(r.vector) for r in rows if not r.known}
+        assert len(set(noise.values())) == len(noise) and {len(v) for v in noise.values()} == {max(map(len, own.values()))}
+        again = questions.embedding_table(vocab.repartition(7), vectors.repartition(3), seed=3).collect()
+        assert {r.word: tuple(r.vector) for r in again if not r.known} == noise
+        other = {r.word: tuple(r.vector) for r in questions.embedding_table(vocab, vectors, seed=4).collect() if not r.known}
+        assert other.keys() == noise.keys() and all(other[w] != noise[w] for w in noise)
+        drawn, source = [x for v in noise.values() for x in v], [x for v in own.values() for x in v]
+        if len(drawn) >= 10_000:
+            assert abs(statistics.fmean(drawn) - statistics.fmean(source)) < 0.05 * statistics.pstdev(source)
+            assert abs(statistics.pstdev(drawn) / statistics.pstdev(source) - 1) < 0.05
