@@ -10,7 +10,7 @@ path is DataFrame functions only.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id``, ``text``, ``found``, and the columns named in ``keep``, for every row of ``docs``.
+    """``doc_id``, ``text``, ``found``, and ``kept``, a struct of the columns named in ``keep``, for every row of ``docs``.
 
     ``found`` lists the benchmark windows that occur in the text, with the
     0-based word ``at`` which each starts, its ``width`` in words and its
@@ -67,8 +67,8 @@ def benchmark_hits(
     """
     grams = benchmark_windows(benchmark, window, item_col, item_text_col)
     sizes = {r["width"]: r["n"] for r in grams.groupBy("width").agg(F.count("*").alias("n")).collect()}  # at most one row a width
-    more = [c for c in keep if c not in ("doc_id", "text")]
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *more)
+    kept_columns = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.lit(None)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), kept_columns.alias("kept"))
     if not sizes:
         return texts.withColumn("found", F.expr("cast(array() as array<struct<at: int, width: int, items: array<string>>>)"))
     small = sum(sizes.values()) <= BROADCAST_WINDOWS
@@ -84,7 +84,7 @@ def benchmark_hits(
     joined = computed(joined, "all", F.when(F.col("hits").isNotNull(), words(F.col("text"))))
     same = F.filter("hits", lambda h: F.slice("all", h["at"] + 1, h["width"]) == h["words"])
     kept = F.transform(same, lambda h: F.struct(h["at"].alias("at"), h["width"].alias("width"), h["items"].alias("items")))
-    return joined.select("doc_id", "text", *more, F.coalesce(kept, F.array()).alias("found"))
+    return joined.select("doc_id", "text", "kept", F.coalesce(kept, F.array()).alias("found"))
 
 
 def hit_words(found: Column) -> Column:
@@ -92,13 +92,40 @@ def hit_words(found: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(found, lambda h: F.sequence(h["at"], h["at"] + h["width"] - 1))))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def left_stretches(found: Column, n_words: Column) -> Column:
+    """``begin`` (from 1) and ``n`` of the stretches of words outside all windows, in order."""
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<begin: int, n: int>>").alias("left"))
+
+    def up_to(state: Column, at: Column) -> Column:
+        gap = F.struct((state["end"] + 1).alias("begin"), (at - state["end"]).alias("n"))
+        return F.when(at > state["end"], F.concat(state["left"], F.array(gap))).otherwise(state["left"])
+
+    def step(state: Column, hit: Column) -> Column:
+        return F.struct(F.greatest(state["end"], hit["at"] + hit["width"]).alias("end"), up_to(state, hit["at"]).alias("left"))
+
+    windows = F.array_sort(F.transform(found, lambda h: F.struct(h["at"].alias("at"), h["width"].alias("width"))))
+    return bound(F.aggregate(windows, start, step), lambda state: up_to(state, n_words))
+
+
 def without_hits(text: Column, found: Column) -> Column:
     """The text without the words in benchmark windows and what follows them up to the next word."""
     pieces = F.regexp_extract_all(text, F.lit(f"({WORD}[^0-9A-Za-z\\x{{80}}-\\x{{10FFFF}}]*)"), 1)
     lead = F.regexp_extract(text, r"^([\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*)", 1)
-    gone = hit_words(found)
-    rest = F.filter(F.transform(pieces, lambda p, i: F.when(~F.array_contains(gone, i), p)), lambda p: p.isNotNull())
-    return F.when(F.size(found) == 0, text).otherwise(F.concat(lead, F.array_join(rest, "")))
+    rest = bound(pieces, lambda p: F.array_join(F.transform(
+        left_stretches(found, F.size(p)), lambda s: F.array_join(F.slice(p, s["begin"], s["n"]), "")), ""))
+    return F.when(F.size(found) == 0, text).otherwise(F.concat(lead, rest))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs`` (doc_id, text and any others) with benchmark passages cut from ``text``."""
+    hits = benchmark_hits(docs, benchmark, keep=docs.columns)
+    cut = without_hits(F.col("text"), F.col("found")).alias("text")
+    return hits.select(*[cut if c == "text" else F.col(f"kept.`{c}`") for c in docs.columns])
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

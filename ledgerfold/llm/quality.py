@@ -45,6 +45,7 @@ class Network:
     offsets: np.ndarray
     weights: np.ndarray
     bias: float
+    fitted: bool = True
 
     def answers(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chunks' embedded bytes, and every filter's answer to each."""
@@ -121,6 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, sample: int =
     if len(set(good.tolist())) < 2:
         net = fit_network([], good)
         net.weights[:] = 0
+        net.fitted = False
         share = (shares.get(1, 0) + 0.5) / (sum(shares.values()) + 1)
         net.bias = float(np.log(share / (1 - share)))
         return net
@@ -161,7 +163,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, net: Network, least: float = GOOD_FROM) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more.
+
+    A network that had no labels to learn from rejects nothing.
+    """
+    if not net.fitted:
+        return docs
     model = docs.sparkSession.sparkContext.broadcast(net)
     place = docs.columns.index("text")
 

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+#: Text handled at once. Its arrays take some 40 bytes for each byte of text, in every Python worker.
+CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C1B
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
