@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.components import connected_components
-from ledgerfold.llm.words import id_and_text, mix, shingles, text_chunks, words_of
+from ledgerfold.llm.words import id_and_text, in_small_batches, mix, shingles, text_chunks, words_of
 from ledgerfold.session import cut_lineage
 from ledgerfold.sources.sinks import materialize, run_dir
 from ledgerfold.sources.tables import read_table
@@ -165,6 +165,7 @@ def similar_sets(members: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+@in_small_batches
 def similarity_groups(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:

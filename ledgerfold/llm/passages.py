@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.words import id_and_text, mix, shingles, text_chunks, words_of
+from ledgerfold.llm.words import id_and_text, in_small_batches, mix, shingles, text_chunks, words_of
 from ledgerfold.sources.sinks import materialize, run_dir
 from ledgerfold.sources.tables import read_table
 
@@ -67,6 +67,7 @@ def passages(found: np.ndarray, length: int, needed: float) -> list[tuple[int, i
     return [(int(g[0]), int(g[-1]) + length) for g in np.split(good, cuts)]
 
 
+@in_small_batches
 def repeated_passages(
     docs: DataFrame, words: int = 50, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:

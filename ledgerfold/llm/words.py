@@ -8,8 +8,9 @@ from one running sum over the whole column.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 #: Text handled at once. Its arrays take some 40 bytes for each byte of text, in every Python worker.
 CHUNK_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _BASE = 0x9E3779B97F4A7C1B
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -123,6 +125,25 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: int = 1, size: int =
             yield batch.slice(a, b - a)
 
 
+def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let the steps that ``job`` runs send texts to Python a few megabytes at a time.
+
+    Batches of 10,000 long texts take several times their size in the JVM and in each Python
+    worker. The session's own setting holds again afterwards, and so for what the returned frame still has to do.
+    """
+    @wraps(job)
+    def run(docs: DataFrame, *args: object, **options: object) -> DataFrame:
+        conf = docs.sparkSession.conf
+        before = conf.get(BATCH_SETTING)
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+        try:
+            return job(docs, *args, **options)
+        finally:
+            conf.set(BATCH_SETTING, before)
+
+    return run
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the two columns that a job needs, so that no other column can clash with its own."""
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
