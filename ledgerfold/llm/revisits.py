@@ -34,12 +34,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``records`` has ``record_id``, ``url``, ``captured_at``, ``kind`` ("response"
     or "revisit"), ``headers`` (map with lower-case names) and ``body``. The
     result has ``record_id``, ``url``, ``captured_at``, ``response_id``, ``status``,
-    ``headers`` and ``body``. ``status`` is "resolved"; "changed" when a validator
-    that both records carry differs; or "missing" when no earlier response
+    ``headers`` and ``body``. ``status`` is "resolved"; "changed" when the entity tags
+    differ, or, where one of the records has none, the dates of modification; or "missing" when no earlier response
     exists or the revisit has no address or time. Only resolved rows have headers and a body:
     the response's, with the fields that such an answer may update taken from
     the revisit. Of responses captured at one time the one with the largest id
-    counts, and a response at the revisit's own time is an earlier one.
+    counts, and a response at the revisit's own time is an earlier one. A response stored several times counts once;
+    revisits stored several times are resolved each time.
     """
     known = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
     light = records.where(F.col("kind").isin("response", "revisit") & (known | (F.col("kind") == "revisit"))).select(
@@ -64,11 +65,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("latest").isNull(), "missing")
         .when(differs("etag", "etag"), "changed")
-        .when(F.element_at("headers", "etag").isNull() & differs("modified", "last-modified"), "changed").otherwise("resolved")
+        .when((F.element_at("headers", "etag").isNull() | F.col("latest.etag").isNull()) & differs("modified", "last-modified"), "changed")
+        .otherwise("resolved")
     )
     matched = found.select("record_id", "page", "captured_at", F.col("latest.id").alias("response_id"), status.alias("status"), F.col("headers").alias("new"))
     bodies = records.where(F.col("kind") == "response").select(
-        F.col("record_id").alias("body_of"), F.col("headers").alias("old"), "body")
+        F.col("record_id").alias("body_of"), F.col("headers").alias("old"), "body").dropDuplicates(["body_of"])
     joined = matched.join(bodies, (F.col("response_id") == F.col("body_of")) & (F.col("status") == "resolved"), "left")
     updates = F.map_filter(F.coalesce("new", F.create_map().cast("map<string,string>")), lambda k, _: k.isin(UPDATED_BY_304))
     kept = F.map_filter(F.coalesce("old", F.create_map().cast("map<string,string>")), lambda k, _: ~F.map_contains_key(updates, k))
