@@ -139,8 +139,8 @@ def score_texts(
     """Fit on the texts whose ``doc_id`` meets ``learn`` and score every row.
 
     ``score`` is the log10 probability of the text: a word has its share of the
-    training tokens, words not seen there together have the share of the words seen
-    once, and a pair seen ``least_pair_count`` times or more adds its conditional
+    training tokens; words not seen there together have the share of the words seen
+    once, split evenly over as many unseen words as those seen once and twice suggest; and a pair seen ``least_pair_count`` times or more adds its conditional
     share with weight ``pair_share``. ``base_score`` uses exact word counts with one
     added to each. ``n_tokens`` counts the end mark, ``n_known`` the tokens seen in
     training, ``train_tokens`` all training tokens. Null and empty texts are an end
@@ -153,12 +153,13 @@ def score_texts(
     is_word = F.col("key").bitwiseAND(F.lit(1)) == 0
     counts = materialize(counts.where(is_word | (F.col("n") >= least_pair_count)), f"{folder}/counts")
     words = counts.where(is_word)
-    total, distinct, once = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long"))).first())
+    total, distinct, once, twice = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
     common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
     sent = spark.sparkContext.broadcast((
         build_filter(counts, filter_mb), common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64),
     ))
     unseen = (once + 1) / (total + 2)
+    each_unseen = unseen / max(1.0, once * (once - 1) / (2 * (twice + 1)))  # Chao's estimate of how many words were missed
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored, common_key, common_n = sent.value
@@ -172,11 +173,11 @@ def score_texts(
             n = chunk.num_rows
             unique, which = np.unique(key, return_inverse=True)
             seen = expected(stored.levels(unique))
-            one = np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen)[which]
+            one = np.where(seen > 0, (1 - unseen) * seen / max(total, 1), each_unseen)[which]
             before = np.concatenate([seen[which[-1:]], seen[which[:-1]]])
             before[np.concatenate([[0], np.flatnonzero(np.diff(doc)) + 1])] = seen[which[-1]]  # texts start after an end mark
             both = np.minimum(expected(stored.levels(pair)) / np.maximum(before, 1), 1)
-            logs = np.log10((1 - pair_share) * one + pair_share * np.where(both > 0, both, one))
+            logs = np.log10((1 - pair_share) * one + pair_share * np.where(before > 0, both, one))
             at = np.minimum(np.searchsorted(common_key, unique.view(np.int64)), max(len(common_key) - 1, 0))
             is_common = common_key[at] == unique.view(np.int64) if len(common_key) else np.zeros(len(unique), bool)
             base = np.where(is_common, np.log10(common_n[at] + 1.0) if len(common_key) else 0, 0)[which]

@@ -223,6 +223,20 @@ def test_word_probabilities(docs, no_docs):
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_nonsense_scores_below_prose(spark):
+    # Made-up texts: a few hundred of common and rare words to learn from, then an unknown text of such words and one of invented ones.
+    pick = random.Random(12)
+    rare = [f"{a}{b}" for a in WORDS for b in WORDS]
+
+    def text(n: int) -> str:
+        return " ".join(pick.choice(WORDS) if pick.random() < 0.8 else pick.choice(rare) for _ in range(n))
+
+    rows = [(i, text(200)) for i in range(300)] + [(900, text(200)), (901, " ".join(f"qx{i}zz" for i in range(200)))]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id int, text string"), F.col("doc_id") < 900).collect()}
+    assert got[901].n_known == 1 and got[901].score < got[900].score - 100
+    assert got[901].score < got[901].n_tokens * -2
+
+
 def test_quality_is_learned(spark):
     # Made-up texts: prose, and prose in which every word is shouted.
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).upper().replace(" ", "!! "), i % 2) for i in range(400)] + [(400, None, 1), (401, "", None)]
@@ -268,6 +282,19 @@ def test_revisits_take_the_latest_response(spark):
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
 
 
+def test_revisits_compare_dates_without_tags_and_take_one_body(spark):
+    # Made-up archive records: (id, page, hour, kind, headers, body); the first response is stored twice.
+    rows = [
+        (1, "a.org/x", 1, "response", {"last-modified": "Mon"}, "one"), (1, "a.org/x", 1, "response", {"last-modified": "Mon"}, "one"),
+        (2, "a.org/x", 2, "revisit", {"etag": "v1", "last-modified": "Tue"}, None), (3, "a.org/x", 3, "revisit", {"etag": "v1", "last-modified": "Mon"}, None),
+        (4, "a.org/x", 4, "revisit", None, None), (4, "a.org/x", 4, "revisit", None, None),
+    ]
+    records = spark.createDataFrame(rows, "record_id int, url string, hour int, kind string, headers map<string,string>, body string").withColumn(
+        "captured_at", F.timestamp_seconds(F.col("hour") * 3600))
+    got = sorted((r.record_id, r.status, r.body) for r in revisits.resolve_revisits(records).collect())
+    assert got == [(2, "changed", None), (3, "resolved", "one"), (4, "resolved", "one"), (4, "resolved", "one")]
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         ("lib/LICENSE", "Released under the MIT License."), ("lib/a/x.py", "code"), ("lib/a/y.py", "Licensed under the Apache License, Version 2.0. Then code."),
