@@ -1,5 +1,5 @@
-"""Streaming jobs run over a folder of tables: card transaction ingest and
-daily session revenue.
+"""Streaming jobs run over a folder of tables: card transaction ingest, daily
+session revenue and loan arrears.
 
 Each job starts its stream with an available-now trigger (process what has
 arrived, then stop) and a checkpoint, so calling it again resumes where it
@@ -21,6 +21,7 @@ def stream_source(sf_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 from ledgerfold.streaming.daily_revenue import read_daily_revenue, start_daily_revenue
 from ledgerfold.streaming.ingest import start_ingest
+from ledgerfold.streaming.loan_arrears import read_loan_arrears, start_loan_arrears
 
 
 def run_card_ingest(spark: SparkSession, source: str, cards: DataFrame, out: str, runs: int = 1) -> DataFrame:
@@ -63,3 +64,27 @@ SELECT strptime(date::VARCHAR, '%Y%m%d')::DATE visit_date, channel_grouping, cou
   sum(coalesce(json_extract_string(totals, '$.transactionRevenue')::BIGINT, 0))::BIGINT revenue
 FROM (SELECT DISTINCT * FROM web_sessions) GROUP BY 1, 2
 """
+
+
+def run_loan_arrears(spark: SparkSession, source: str, out: str, runs: int = 1) -> DataFrame:
+    schema = spark.read.parquet(source).schema
+    for _ in range(runs):
+        q = start_loan_arrears(spark, source, schema, f"{out}/rows", f"{out}/totals", f"{out}/checkpoint")
+        q.awaitTermination()
+    return read_loan_arrears(spark, f"{out}/totals")
+
+
+def loan_arrears_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each prior loan owes and has paid, from repayment rows read as a stream."""
+    return run_loan_arrears(spark, stream_source(sf_dir, "instalments"), run_dir(spark, "loan_arrears_stream"))
+
+
+LOAN_ARREARS_STREAM_SQL = """
+WITH i AS (
+  SELECT sk_id_prev, num_instalment_number, max(amt_instalment) amount, coalesce(sum(amt_payment), 0) paid,
+    coalesce(bool_or(days_entry_payment > days_instalment), false) late, max(days_entry_payment)::DOUBLE last
+  FROM (SELECT DISTINCT * FROM instalments) GROUP BY 1, 2
+)
+SELECT sk_id_prev, count(*) instalments, sum(amount) due, sum(paid) paid, count(*) FILTER (WHERE amount - paid > 0.01) short,
+  count(*) FILTER (WHERE late) late, max(last) last_payment FROM i GROUP BY 1
+"""

@@ -34,3 +34,21 @@ def test_restart_and_late_batches_do_not_double_count(spark, odd_dir):
     again = streams.run_daily_revenue(spark, os.path.join(landing, "*"), out, runs=2)
     assert_matches_sql(again, streams.SESSION_STREAM_DAILY_REVENUE_SQL, odd_dir)
     assert first
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_loan_arrears_match_sql(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_matches_sql(streams.loan_arrears_stream(spark, d), streams.LOAN_ARREARS_STREAM_SQL, d)
+
+
+def test_loan_arrears_after_each_batch_and_a_restart(spark, odd_dir, tmp_path):
+    rows = spark.read.parquet(table_path(odd_dir, "instalments"))
+    a, b = rows.randomSplit([0.5, 0.5], seed=2)
+    a.write.parquet(f"{tmp_path}/landing/p1")
+    first = streams.run_loan_arrears(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out")
+    assert first.count() == a.select("sk_id_prev").distinct().count()
+    b.write.parquet(f"{tmp_path}/landing/p2")
+    a.limit(50).write.parquet(f"{tmp_path}/landing/p3")
+    again = streams.run_loan_arrears(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", runs=2)
+    assert_matches_sql(again, streams.LOAN_ARREARS_STREAM_SQL, odd_dir)
