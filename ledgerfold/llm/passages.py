@@ -1,15 +1,20 @@
 """Find passages that documents have in common, and remove the later copies.
 
-A passage that is similar enough to its source has few edits, so a part of it
-stands word for word in both. From each such part one word run is picked, the one
-with the smallest hash, and with some words around it gives a key. Whatever the
-rest of the texts holds, both pick the same run, so no similar passage is missed.
-
-Each text is compared with the first document that holds the same key, and only
-passages that hold up word run by word run are reported. A key may also belong to
-a stock phrase that stands in unrelated documents. Where a text's key lies in no
-passage found so far, the text is compared with the key's next holders, each time
-with three times as many, until the key is covered or has no earlier holder left.
+A passage that is similar enough to its source has few edits, so a stretch of it
+stands word for word in both. Several hash functions are applied to the runs of
+a few words. Under each, a Cartesian tree over the hashes cuts a text into compact
+windows: one names all the stretches whose smallest hash is the same run. Windows
+of all functions that overlap are joined, and their smallest runs together make a
+signature. The stretch that two passages share has the same signatures in both,
+whatever stands around it, so no similar passage is missed.
+
+Each text is compared with the first document that holds the same signature, and
+only passages that hold up word run by word run are reported. Where that document
+turns out to be another variant, a text that is more similar shares a run with
+this one which the first document lacks. The texts that hold such a run are
+compared next, each time with three times as many, until the place is covered or
+has no earlier holder left. Edits that no other text has end the search at once,
+so large groups of near copies are compared with few texts each.
 """
 
 from __future__ import annotations
@@ -22,11 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.llm.jaccard import entry_filter, in_filter, small_side
 from ledgerfold.llm.words import id_and_text, in_small_batches, mix, shingles, text_chunks, words_of
 from ledgerfold.sources.sinks import materialize, run_dir
 from ledgerfold.sources.tables import read_table
 
 MEMBERS_AT_ONCE = 2000
+#: Hash functions that must all agree before two texts are compared.
+FUNCTIONS = 3
 
 
 def verbatim_runs(length: int, needed: float, size: int) -> int:
@@ -38,7 +46,7 @@ def verbatim_runs(length: int, needed: float, size: int) -> int:
     return -(-common // (edits + 1))
 
 
-def smallest_runs(hashes: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
+def window_minima(hashes: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     """Positions that are the first minimum of some ``length`` hashes in a row of one text."""
     n = len(hashes)
     if n < length:
@@ -55,6 +63,49 @@ def smallest_runs(hashes: np.ndarray, text: np.ndarray, length: int) -> np.ndarr
     return at[np.flatnonzero(np.diff(at, prepend=-1))]
 
 
+def compact_windows(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``begin``, ``at`` and ``end`` of the widest stretches, of ``length`` hashes or more, whose first minimum is ``at``.
+
+    These are the upper nodes of each text's Cartesian tree. A node's ancestors have
+    wider stretches than itself, so the tree is built over these nodes alone.
+    """
+    at = window_minima(hashes, text, length)
+    bits = np.uint64(len(hashes).bit_length())
+    value, owner = (hashes[at] >> bits).tolist(), text[at]
+    begin, end = np.searchsorted(text, owner), np.searchsorted(text, owner, side="right")
+    left, right = [-1] * len(at), [-1] * len(at)
+    path: list[int] = []
+    for i, (own, new) in enumerate(zip(value, np.diff(owner, prepend=-1).tolist())):
+        if new:
+            path.clear()
+        while path and value[path[-1]] > own:
+            right[path.pop()] = i
+        if path:
+            left[i] = path[-1]
+        path.append(i)
+    before, after = np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
+    begin[before >= 0] = at[before[before >= 0]] + 1
+    end[after >= 0] = at[after[after >= 0]]
+    return begin, at, end
+
+
+def signatures(run: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each set of overlapping compact windows of all functions, and the first of their smallest runs.
+
+    Every stretch of ``length`` runs lies in one window of each function."""
+    starts, minima = [], []
+    for function in range(FUNCTIONS):
+        begin, at, end = compact_windows(mix(run, 31 + function), text, length)
+        starts.append(np.maximum(begin, at - length + 1))
+        minima.append(at)
+    start = np.unique(np.concatenate(starts))
+    key, place = np.zeros(len(start), dtype=np.uint64), np.full(len(start), len(run))
+    for first, at in zip(starts, minima):
+        own = at[np.searchsorted(first, start, side="right") - 1] if len(at) else at
+        key, place = mix(key ^ run[own], 40), np.minimum(place, own)
+    return key, place
+
+
 def passages(found: np.ndarray, length: int, needed: float) -> list[tuple[int, int]]:
     """Stretches covered by ``length`` word runs in a row of which ``needed`` or more are found."""
     if len(found) < length:
@@ -83,47 +134,55 @@ def repeated_passages(
     length = words - size + 1
     needed = 2 * length * percent / (100 + percent)
     same = verbatim_runs(length, needed, size)
-    around = same // 4
-    key_words = 2 * around + size
-    folder = run_dir(docs.sparkSession, "repeated_passages")
+    spark = docs.sparkSession
+    folder = run_dir(spark, "repeated_passages")
     source = id_and_text(docs, id_col, text_col).where("doc_id is not null and text is not null")
     source = source.withColumn("doc_id", F.col("doc_id").cast("long"))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             run, text, _ = shingles(words_of(chunk.column(1)), size)
-            at = smallest_runs(mix(run, 31), text, same - 2 * around)
-            at = at[(at >= around) & (at < len(run) - around)]
-            at = at[text[at - around] == text[at + around]]
-            key = np.zeros(len(at), dtype=np.uint64)
-            for step in range(-around, around + 1):
-                key = mix(key ^ run[at + step], 32)
-            place = at - around - np.searchsorted(text, text[at])
+            key, at = signatures(run, text, same)
+            place = at - np.searchsorted(text, text[at])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), pa.array(chunk.column(0).to_numpy()[text[at]]), pa.array(place.astype(np.int32))], names=["key", "doc_id", "place"])
 
-    found = source.mapInArrow(keys, "key long, doc_id long, place int")
-    shared = found.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id != last").drop("last")
-    held = materialize(found.join(shared, "key"), f"{folder}/held")
-    later = held.where("doc_id != source_id")
-    results = materialize(compared(source, later, size, length, needed), f"{folder}/passages0")
-
-    left = materialize(uncovered(later.drop("source_id"), results, key_words), f"{folder}/left0")
+    def index_of_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in index(batches):
+            yield batch.filter(pa.array(in_filter(shared_bits.value, batch.column(0).to_numpy())))
+
+    # The signatures are made twice rather than stored. The second time only those that seem to be shared are shuffled.
+    entry_type = "key long, doc_id long, place int"
+    shared = materialize(first_holders(source.mapInArrow(index, entry_type)), f"{folder}/shared")
+    shared_bits = spark.sparkContext.broadcast(entry_filter(shared.withColumnRenamed("key", "entry")))
+    later = source.mapInArrow(index_of_shared, entry_type).join(shared, "key").where("doc_id != source_id")
+    first = materialize(compared(source, later, size, length, needed, lacking=True), f"{folder}/compared")
+    results = first.where("key is null").drop("key")
+
+    lacking = first.where("key is not null").select("key", "doc_id", F.col("first_word").cast("int").alias("place"))
+    held = materialize(lacking.join(first_holders(lacking), "key"), f"{folder}/held")
+    left = materialize(uncovered(held.where("doc_id != source_id").drop("source_id"), results, size), f"{folder}/left0")
     holders = held.join(left.select("key").distinct(), "key", "left_semi").select("key", F.col("doc_id").alias("source_id")).distinct()
     holders = materialize(
         holders.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("source_id"))), f"{folder}/holders")
     own = holders.withColumnRenamed("source_id", "doc_id")
-    left, tried, number = left.join(own, ["key", "doc_id"]), 1, 0
+    left, tried, number = left.join(own, ["key", "doc_id"]), 0, 0
     while not (left := left.where(F.col("rank") > tried + 1)).isEmpty():
         number += 1
-        following = holders.where((F.col("rank") > tried) & (F.col("rank") <= 3 * tried)).drop("rank")
+        following = holders.where((F.col("rank") > tried) & (F.col("rank") <= 3 * tried + 1)).drop("rank")
         wanted = left.join(following, "key").where("source_id < doc_id")
-        more = materialize(compared(source, wanted, size, length, needed), f"{folder}/passages{number}")
-        results, tried = results.unionAll(more), 3 * tried
-        left = materialize(uncovered(left, more, key_words), f"{folder}/left{number}")
+        more = materialize(compared(source, wanted, size, length, needed), f"{folder}/passages{number}").drop("key")
+        results, tried = results.unionAll(more), 3 * tried + 1
+        left = materialize(uncovered(left, more, size), f"{folder}/left{number}")
     return results.distinct() if number else results
 
 
+def first_holders(entries: DataFrame) -> DataFrame:
+    """Each ``key`` that several documents hold, with the smallest id among them as ``source_id``."""
+    ends = entries.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    return ends.where("source_id != last").drop("last")
+
+
 def uncovered(keys: DataFrame, found: DataFrame, key_words: int) -> DataFrame:
     """Rows of ``keys`` whose words lie in none of the ``found`` passages of their document."""
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
@@ -131,8 +190,10 @@ def uncovered(keys: DataFrame, found: DataFrame, key_words: int) -> DataFrame:
     return keys.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select(keys.columns)
 
 
-def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, needed: float) -> DataFrame:
-    """Passages around the ``wanted`` places that a document shares with the one named ``source_id``."""
+def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, needed: float, lacking: bool = False) -> DataFrame:
+    """Passages around the ``wanted`` places that a document shares with the one named ``source_id``.
+
+    With ``lacking`` also the word runs near those places that the source lacks, each with its ``key``; passages have none."""
     pairs = wanted.groupBy("doc_id", "source_id").agg(F.collect_set("place").alias("places"))
     pairs = materialize(pairs, f"{run_dir(source.sparkSession, 'compared_passages')}/pairs")
     # A source is compared with a bounded number of documents in one task.
@@ -141,7 +202,8 @@ def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, neede
     members = pairs.join(blocks, "source_id").select("doc_id", "source_id", block, "places")
     sources = blocks.select(F.col("source_id").alias("doc_id"), "source_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     needs = members.unionByName(sources.withColumn("places", F.lit(None).cast(members.schema["places"].dataType)))
-    texts = source.join(needs, "doc_id").select("source_id", "text", "block", "doc_id", "places")
+    concerned = source.join(small_side(needs.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = concerned.join(needs, "doc_id").select("source_id", "text", "block", "doc_id", "places")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, runs = None, np.zeros(0, np.uint64)
@@ -157,17 +219,24 @@ def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, neede
                     same = held == (source_id, number)  # rows with one id count together
                     held, runs = (source_id, number), np.union1d(runs, own) if same else np.unique(own)
                 elif len(runs):
-                    near = np.minimum(np.searchsorted(runs, own), len(runs) - 1)
+                    found = runs[np.minimum(np.searchsorted(runs, own), len(runs) - 1)] == own
                     rows += [
-                        (doc_id, source_id, a, b + size - 1) for a, b in passages(runs[near] == own, length, needed)
+                        (doc_id, source_id, a, b + size - 1, None) for a, b in passages(found, length, needed)
                         if any(a <= place < b for place in places)
                     ]
-            columns = list(zip(*rows)) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "source_id", "first_word", "end_word"])
+                    if lacking:
+                        places = np.array(places)
+                        steps = np.bincount(np.maximum(places - length + 1, 0), minlength=len(own) + 1)
+                        steps -= np.bincount(np.minimum(places + length, len(own)), minlength=len(own) + 1)
+                        at = np.flatnonzero((np.cumsum(steps)[:-1] > 0) & ~found)
+                        rows += [(doc_id, source_id, a, a + size, k) for a, k in zip(at.tolist(), own[at].view(np.int64).tolist())]
+            columns = list(zip(*rows)) if rows else [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "source_id", "first_word", "end_word", "key"])
 
     return (
         texts.repartition("source_id", "block").sortWithinPartitions("source_id", "block", F.col("places").isNotNull(), "doc_id")
-        .mapInArrow(compare, "doc_id long, source_id long, first_word long, end_word long")
+        .mapInArrow(compare, "doc_id long, source_id long, first_word long, end_word long, key long")
     )
 
 

@@ -173,12 +173,41 @@ def test_stock_phrases_do_not_hide_a_passage(spark):
     alone = [prose(200 + i, 40) + " " + piece + " " + prose(300 + i, 40) for i, piece in enumerate(pieces)]
     apart = [" ".join(shared[i : i + 19]) for i in (0, 19, 38)]
     together = " ".join(piece + " " + prose(400 + i, 40) for i, piece in enumerate(apart))
-    for earlier in (alone, [together]):
+    longer = [prose(500 + i, 40) + " " + " ".join(shared[i : i + 30]) + " " + prose(600 + i, 40) for i in range(0, 21, 2)]
+    for earlier in (alone, [together], longer):
         texts = [*earlier, prose(21, 80) + " " + " ".join(shared), " ".join(shared) + " " + prose(22, 80)]
         found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
         assert [tuple(r) for r in found.collect()] == [(len(texts) - 1, len(texts) - 2, 0, 50)]
 
 
+def test_compact_windows_match_brute_force():
+    # Hashes with many ties, of texts that are longer and shorter than a window.
+    pick, length = np.random.default_rng(4), 7
+    text = np.repeat(np.arange(9), [40, 6, 7, 1, 90, 8, 30, 3, 55])
+    hashes = pick.integers(0, 25, len(text)).astype(np.uint64) << np.uint64(40)
+    expected = collections.defaultdict(lambda: (len(text), 0))
+    for a in range(len(text)):
+        for b in range(a + length, len(text) + 1):
+            if text[a] == text[b - 1]:
+                least = a + int(np.argmin(hashes[a:b]))
+                expected[least] = min(expected[least][0], a), max(expected[least][1], b)
+    begin, at, end = passages.compact_windows(hashes, text, length)
+    assert {m: (b, e) for b, m, e in zip(begin.tolist(), at.tolist(), end.tolist())} == expected
+
+
+def test_copies_with_their_own_edits_are_compared_with_few_texts(spark):
+    # Made-up texts: copies of one text, each with a changed word in every 28, and an empty, a repeated and a very long one.
+    base, rows = prose(30, 280).split(), []
+    for i in range(60):
+        words = base.copy()
+        for j in range(i % 28, 280, 28):
+            words[j] = f"edit{i}x{j}"
+        rows.append((i, " ".join(words if i else base), 1, 2))
+    rows += [(70, "", 1, 2), (71, rows[1][1], 1, 2), (71, rows[1][1], 1, 2), (72, prose(31, 60000), 1, 2), (None, rows[0][1], 1, 2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string, key int, source_id int")).collect()
+    assert {r.doc_id for r in found} == {*range(1, 60), 71} and len({(r.doc_id, r.source_id) for r in found}) < 3 * 60
+
+
 def test_every_edited_passage_is_found(spark):
     # Made-up texts: each of the later half holds 50 words of one of the earlier half, with one word changed.
     pick, texts, edited = random.Random(6), [], []
