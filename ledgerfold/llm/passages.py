@@ -229,7 +229,8 @@ def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, neede
                         steps = np.bincount(np.maximum(places - length + 1, 0), minlength=len(own) + 1)
                         steps -= np.bincount(np.minimum(places + length, len(own)), minlength=len(own) + 1)
                         at = np.flatnonzero((np.cumsum(steps)[:-1] > 0) & ~found)
-                        rows += [(doc_id, source_id, a, a + size, k) for a, k in zip(at.tolist(), own[at].view(np.int64).tolist())]
+                        keys = mix(own[at] ^ np.uint64(source_id % 2**64), 41).view(np.int64)  # similar texts were compared with the same source
+                        rows += [(doc_id, source_id, a, a + size, k) for a, k in zip(at.tolist(), keys.tolist())]
             columns = list(zip(*rows)) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "source_id", "first_word", "end_word", "key"])
