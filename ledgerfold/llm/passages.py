@@ -6,7 +6,7 @@ a few words. Under each, a Cartesian tree over the hashes cuts a text into compa
 windows: one names all the stretches whose smallest hash is the same run. Windows
 of all functions that overlap are joined, and their smallest runs together make a
 signature. The stretch that two passages share has the same signatures in both,
-whatever stands around it, so no similar passage is missed.
+whatever stands around it, so similar passages always meet.
 
 Each text is compared with the first document that holds the same signature, and
 only passages that hold up word run by word run are reported. Where that document
@@ -128,6 +128,8 @@ def repeated_passages(
     ends with a run of ``size`` words that the source holds too, and its
     runs of ``size`` words and those of the source have at least ``percent`` % of
     their union in common. Each is listed with its first source, and with others where several were compared.
+    Where passages from several sources overlap, one may be listed only in the part that the others leave.
+    Rows stored twice count once, and an empty table gives no passages.
     Texts that are null, empty or shorter than a passage, and rows without an
     id, give none; neither do repeats inside one document.
     """
