@@ -14,8 +14,13 @@ compare both.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from ledgerfold.functions.hashing import seeded_normal
 from ledgerfold.functions.text import (
@@ -270,23 +275,61 @@ FROM w
 """
 
 
+#: Characters of text whose word vectors are averaged together.
+BLOCK_CHARACTERS = 8_000_000
+
+
+def _block_means(texts_: pa.Table, vectors: pa.Table) -> pa.Table:
+    """Mean word vector of every document in a block, from the vectors of the block's words."""
+    found = vectors["word"].combine_chunks().dictionary_encode()
+    rows = vectors["embedding"].combine_chunks()
+    values = rows.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
+    # A word id with several vectors counts once for each.
+    word_sums = np.zeros((len(found.dictionary), values.shape[1]))
+    np.add.at(word_sums, found.indices.to_numpy(), values)
+    word_counts = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
+
+    lists = texts_["words"].combine_chunks()
+    docs = texts_["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    owner = docs.indices.to_numpy()[pc.list_parent_indices(lists).to_numpy()]
+    word = pc.fill_null(pc.index_in(lists.flatten(), value_set=found.dictionary), -1).to_numpy()
+    owner, word = owner[word >= 0], word[word >= 0]
+    order = np.argsort(owner, kind="stable")
+    owner, word = owner[order], word[order]
+    sums = np.zeros((len(docs.dictionary), values.shape[1]))
+    counts = np.bincount(owner, weights=word_counts[word], minlength=len(sums)).astype(np.int32)
+    for at in range(0, len(word), 50_000):  # vectors of all words at once would take much memory
+        part = owner[at:at + 50_000]
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        sums[part[starts]] += np.add.reduceat(word_sums[word[at:at + 50_000]], starts, axis=0)
+    kept = np.flatnonzero(counts)
+    means = sums[kept] / counts[kept, None]
+    ends = np.arange(len(kept) + 1, dtype=np.int32) * values.shape[1]
+    return pa.table({"doc_id": docs.dictionary.take(pa.array(kept)), "n_tokens": counts[kept],
+                     "mean_vector": pa.ListArray.from_arrays(ends, means.ravel())})
+
+
 def mean_word_vectors(docs: DataFrame, vocab: DataFrame, vectors: DataFrame) -> DataFrame:
     """Element-wise mean of the word vectors of each document's tokens
     (tokens whose vocabulary id has a vector), as a pooled text feature.
 
-    Vectors are averaged with MLlib's ``Summarizer``, a partial aggregate,
-    so no document's tokens and no vector's dimensions are exploded into
-    rows of their own."""
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
-    tokens = docs.select("doc_id", F.explode(clean_tokens(F.col("text"))).alias("word"))
-    vec = vectors.where(F.col("embedding").isNotNull()).select(
-        F.col("vec_id").cast("int").alias("id"), array_to_vector(F.col("embedding").cast("array<double>")).alias("v")
-    )
-    j = tokens.join(vocab.where(F.col("id") >= len(RESERVED_WORDS)).select("word", "id"), "word").join(vec, "id")
-    pooled = j.groupBy("doc_id").agg(Summarizer.mean(F.col("v")).alias("_m"), F.count(F.lit(1)).alias("n_tokens"))
-    return pooled.select("doc_id", F.col("n_tokens").cast("int").alias("n_tokens"), vector_to_array("_m").alias("mean_vector"))
+    Documents are dealt into blocks of bounded text. A block receives the vector
+    of each of its distinct words once, so vectors are not moved for every token."""
+    characters = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(characters // BLOCK_CHARACTERS + 1))
+    dealt = docs.select(block.alias("block"), "doc_id", clean_tokens(F.col("text")).alias("words"))
+    known = vocab.where(F.col("id") >= len(RESERVED_WORDS)).select("word", "id").join(
+        vectors.where(F.col("embedding").isNotNull()).select(F.col("vec_id").cast("int").alias("id"), "embedding"), "id")
+    needed = dealt.select(F.col("block").alias("used_in"), F.explode(F.array_distinct("words")).alias("word")).distinct()
+    schema = StructType([docs.schema["doc_id"], StructField("n_tokens", IntegerType()), StructField("mean_vector", ArrayType(DoubleType()))])
+
+    def means(texts_: pa.Table, found: pa.Table) -> pa.Table:
+        if not texts_.num_rows or not found.num_rows:
+            return to_arrow_schema(schema).empty_table()
+        return _block_means(texts_, found).cast(to_arrow_schema(schema))
+
+    return dealt.groupBy("block").cogroup(
+        needed.join(known, "word").select("used_in", "word", "embedding").groupBy("used_in")).applyInArrow(means, schema)
 
 
 def question_mean_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

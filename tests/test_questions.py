@@ -112,3 +112,15 @@ def test_embedding_table(spark, sf_dir, odd_dir):
         if len(drawn) >= 10_000:
             assert abs(statistics.fmean(drawn) - statistics.fmean(source)) < 0.05 * statistics.pstdev(source)
             assert abs(statistics.pstdev(drawn) / statistics.pstdev(source) - 1) < 0.05
+
+
+def test_mean_vectors_move_each_vector_once_per_block(spark):
+    """Every document uses the same word many times; its vector is not sent along for every use."""
+    docs = spark.range(0, 400, numPartitions=4).select(F.col("id").alias("doc_id"), F.repeat(F.lit("red blue "), 200).alias("text"))
+    vocab = spark.createDataFrame([("red", 3, 1), ("blue", 4, 1)], "word string, id int, count long")
+    vectors = spark.createDataFrame([(3, [1.0, 2.0]), (4, [3.0, 6.0])], "vec_id long, embedding array<float>")
+    pooled = questions.mean_word_vectors(docs, vocab, vectors)
+    rows = pooled.collect()
+    assert {(r.n_tokens, tuple(r.mean_vector)) for r in rows} == {(400, (2.0, 4.0))} and len(rows) == 400
+    plan = pooled._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [doc_id" not in plan  # that would gather one vector per token
