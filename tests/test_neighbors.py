@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerfold.operators import neighbors
 from ledgerfold.operators.neighbors import knn
 from ledgerfold.plans import default_models as M
 from tests.oracle import assert_matches_sql
@@ -44,3 +45,10 @@ def test_smote_balances_and_interpolates(spark, sf_dir):
         lo = F.least(F.col(f"a.{c}"), F.col(f"b.{c}")) - 1e-6
         hi = F.greatest(F.col(f"a.{c}"), F.col(f"b.{c}")) + 1e-6
         assert j.where(~F.col(f"s.{c}").between(lo, hi)).count() == 0
+
+
+def test_far_queries_are_not_compared_with_all_points():
+    """Cells bound the points that any query meets, wherever the points crowd."""
+    points = np.random.default_rng(1).lognormal(sigma=3, size=(20_000, 2))
+    cells = neighbors.split_cells(points, 100)
+    assert np.bincount(cells.own(points)).max() <= 100
