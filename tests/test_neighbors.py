@@ -47,6 +47,21 @@ def test_smote_balances_and_interpolates(spark, sf_dir):
         assert j.where(~F.col(f"s.{c}").between(lo, hi)).count() == 0
 
 
+def test_knn_over_many_cells_with_far_points(spark, monkeypatch):
+    """A few points far from all others, crowded ones and small cells give the same neighbours as comparing all pairs."""
+    monkeypatch.setattr(neighbors, "CELL_POINTS", 60)
+    monkeypatch.setattr(neighbors, "GROUP_QUERIES", 100)
+    rng = np.random.default_rng(5)
+    points = np.concatenate([rng.normal(scale=0.01, size=(900, 2)), rng.normal(scale=1000, size=(20, 2)), np.round(rng.normal(size=(300, 2)))])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(points)], "id long, a double, b double")
+    found = {r.id: [n.dist for n in r.neighbors] for r in knn(df, df, "id", ["a", "b"], 4, exclude_self=True).collect()}
+    dist = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(dist, np.inf)
+    assert len(found) == len(points)
+    for i, row in enumerate(np.sort(dist, axis=1)[:, :4]):
+        assert np.allclose(found[i], row)
+
+
 def test_far_queries_are_not_compared_with_all_points():
     """Cells bound the points that any query meets, wherever the points crowd."""
     points = np.random.default_rng(1).lognormal(sigma=3, size=(20_000, 2))
