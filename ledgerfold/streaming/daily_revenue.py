@@ -49,6 +49,11 @@ def daily_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Gather each day's rows before they are written, so that a day gets a file or a few rather than one from every task."""
+    return rows.hint("rebalance", "visit_date")
+
+
 def process_batch(batch: DataFrame, batch_id: int, store_path: str, output_path: str) -> None:
     spark = batch.sparkSession
     rows = slim_rows(batch).persist()
@@ -62,10 +67,10 @@ def process_batch(batch: DataFrame, batch_id: int, store_path: str, output_path:
                 F.col("visit_date").isin(days) & (F.col("batch_id") != batch_id)
             ).select("row_hash")
             fresh = rows.join(seen, "row_hash", "left_anti")
-        fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        by_day(fresh).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("visit_date", "batch_id").parquet(store_path)
         stored = spark.read.parquet(store_path).where(F.col("visit_date").isin(days))
-        daily_totals(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        by_day(daily_totals(stored)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "visit_date").parquet(output_path)
     finally:
         rows.unpersist()

@@ -2,9 +2,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerfold.plans import streams
+from ledgerfold.sources.sessions import RAW_SESSION_SCHEMA
 from ledgerfold.sources.tables import table_path
+from ledgerfold.streaming.daily_revenue import process_batch
 from tests.oracle import assert_matches_sql
 
 
@@ -52,3 +55,12 @@ def test_loan_arrears_after_each_batch_and_a_restart(spark, odd_dir, tmp_path):
     a.limit(50).write.parquet(f"{tmp_path}/landing/p3")
     again = streams.run_loan_arrears(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", runs=2)
     assert_matches_sql(again, streams.LOAN_ARREARS_STREAM_SQL, odd_dir)
+
+
+def test_daily_revenue_stores_each_day_in_one_file(spark, tmp_path):
+    """Else every task writes a file for every day, and their number grows with the tasks."""
+    values = {"date": F.lit(20170801) + F.col("id") % 3, "full_visitor_id": F.col("id")}
+    sessions = spark.range(300).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SESSION_SCHEMA])
+    process_batch(sessions, 0, f"{tmp_path}/rows", f"{tmp_path}/daily")
+    assert len(list(tmp_path.glob("rows/*/*/*.parquet"))) == 3
+    assert len(list(tmp_path.glob("daily/*/*.parquet"))) == 3
