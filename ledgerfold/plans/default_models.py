@@ -429,10 +429,8 @@ def _nearest(cols: list[str], centers: np.ndarray) -> tuple[Column, Column]:
         F.sqrt(sum([(F.col(c) - F.lit(float(centers[k][i]))) ** 2 for i, c in enumerate(cols)]))
         for k in range(len(centers))
     ]
-    best = F.struct(dists[0].alias("d"), F.lit(0).alias("k"))
-    for k in range(1, len(dists)):
-        cand = F.struct(dists[k].alias("d"), F.lit(k).alias("k"))
-        best = F.when(cand["d"] < best["d"], cand).otherwise(best)
+    # The least of (distance, index); nested comparisons would compute each distance many times.
+    best = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(k).alias("k")) for k, d in enumerate(dists)]))
     return best["k"], best["d"]
 
 

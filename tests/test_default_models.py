@@ -67,3 +67,11 @@ def test_default_scoring_covers_every_kept_applicant(spark, sf_dir):
     assert out.count() == kept.count() == out.select("sk_id_curr").distinct().count()
     assert out.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
     assert out.where("(split = 'test') <> (fold IS NULL)").count() == 0
+
+
+def test_nearest_centre_computes_each_distance_once(spark):
+    """Eight centres once took eight nested comparisons, which repeated the distances over and over."""
+    nearest, distance = M._nearest(["x"], np.array([[float(i)] for i in range(8)]))
+    row = spark.range(1).select(F.lit(2.5).alias("x")).select(nearest.alias("k"), distance.alias("d"))
+    assert row.first() == (2, 0.5)  # the first of two equally near centres
+    assert str(nearest).lower().count("sqrt") == 8
