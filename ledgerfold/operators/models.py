@@ -140,7 +140,8 @@ def oof_scores(
     for p in test_parts[1:]:
         tests = tests.unionByName(p)
     test_mean = tests.groupBy(key).agg(F.avg("score").alias("score")).withColumn(fold_col, F.lit(None).cast("int"))
-    return held.unionByName(test_mean), fitted
+    # Stored, as callers read the scores several times and each reading would apply all models again.
+    return cut_lineage(held.unionByName(test_mean)), fitted
 
 
 def save_pipeline(model: PipelineModel, path: str) -> None:

@@ -1,6 +1,8 @@
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from ledgerfold.operators.models import oof_scores
 from ledgerfold.plans import default_models as M
 from ledgerfold.sources.tables import Tables
 
@@ -75,3 +77,12 @@ def test_nearest_centre_computes_each_distance_once(spark):
     row = spark.range(1).select(F.lit(2.5).alias("x")).select(nearest.alias("k"), distance.alias("d"))
     assert row.first() == (2, 0.5)  # the first of two equally near centres
     assert str(nearest).lower().count("sqrt") == 8
+
+
+def test_scores_out_of_fold_are_stored(spark):
+    """Readers of the scores must not apply all models again."""
+    rows = spark.createDataFrame([(i, i % 2, i % 3 if i < 50 else None, Vectors.dense([float(i % 2), float(i)])) for i in range(60)],
+                                 ["id", "y", "fold", "features"])
+    scores, _ = oof_scores(rows, "id", "y", "fold", lambda: M.forest(trees=2, depth=2).setLabelCol("y"), 3, M.positive_probability)
+    assert scores.count() == 60
+    assert "UDF" not in scores._jdf.queryExecution().optimizedPlan().toString()
