@@ -8,12 +8,16 @@ scoring together, so both share one schema: strings are indexed by
 it off) plus nothing else, so no information leaks from labels.
 
 The training frame is checkpointed once, so the k fits read stored rows
-rather than replaying the feature plan k times.
+rather than replaying the feature plan k times. Forests keep the node that each
+row has reached (``cacheNodeIds``) instead of sending it down every tree again
+at each level; the trees are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -80,6 +84,17 @@ def classifiers(*estimators) -> list:
     return out
 
 
+Result = TypeVar("Result")
+#: Folds handled at the same time: one fills the cores that the other leaves idle, and each keeps its rows in memory.
+FOLDS_AT_ONCE = 2
+
+
+def for_folds(k: int, work: Callable[[int], Result]) -> list[Result]:
+    """The results of ``work`` for the folds 0 to ``k`` - 1, in this order."""
+    with ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
+        return list(pool.map(work, range(k)))
+
+
 #: Score of a fold that leaves no rows to fit on.
 NO_TRAINING_SCORE = 0.5
 
@@ -110,29 +125,31 @@ def oof_scores(
     data = cut_lineage(rows.select(key, label, fold_col, *vectors))
     train = data.where(F.col(fold_col).isNotNull())
     test = data.where(F.col(fold_col).isNull())
-    held_parts, test_parts, fitted = [], [], []
-    for f in range(k):
+
+    def fit(f: int) -> dict:
         est = make_estimator()
         fit_rows = train.where(F.col(fold_col) != f)
         labels = [r[0] for r in fit_rows.select(label).distinct().limit(2).collect()]
         if len(labels) < 2:
             models, constant = None, float(labels[0]) if labels else NO_TRAINING_SCORE
 
-            def scorer(df, constant=constant):
+            def scorer(df):
                 return df.withColumn("score", F.lit(constant))
         elif isinstance(est, list):
             models = [e.fit(fit_rows) for e in est]
 
-            def scorer(df, models=models):
+            def scorer(df):
                 return blend_score(models, df)
         else:
             models = est.fit(fit_rows)
 
-            def scorer(df, model=models):
-                return score_of(model.transform(df))
-        fitted.append({"fold": f, "model": models, "score": scorer})
-        held_parts.append(scorer(train.where(F.col(fold_col) == f)).select(key, fold_col, "score"))
-        test_parts.append(scorer(test).select(key, "score"))
+            def scorer(df):
+                return score_of(models.transform(df))
+        return {"fold": f, "model": models, "score": scorer}
+
+    fitted = for_folds(k, fit)
+    held_parts = [m["score"](train.where(F.col(fold_col) == m["fold"])).select(key, fold_col, "score") for m in fitted]
+    test_parts = [m["score"](test).select(key, "score") for m in fitted]
     held = held_parts[0]
     for p in held_parts[1:]:
         held = held.unionByName(p)

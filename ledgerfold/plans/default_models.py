@@ -28,6 +28,7 @@ from ledgerfold.operators.models import (
     classifiers,
     feature_pipeline,
     fill_numeric,
+    for_folds,
     load_pipeline,
     numeric_columns,
     oof_scores,
@@ -50,7 +51,7 @@ K = 5
 def forest(seed: int = 0, trees: int = 120, depth: int = 7) -> RandomForestClassifier:
     return RandomForestClassifier(
         labelCol=LABEL, featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed,
-        subsamplingRate=0.8, featureSubsetStrategy="sqrt", minInstancesPerNode=5,
+        subsamplingRate=0.8, featureSubsetStrategy="sqrt", minInstancesPerNode=5, cacheNodeIds=True,
     )
 
 
@@ -119,15 +120,15 @@ def application_rows(applicants: DataFrame, k: int = K, seed: int = 0) -> DataFr
 
 def fold_auc_rows(rows: DataFrame, fitted: list[dict], scores: DataFrame) -> list[dict]:
     """Train AUC (on each model's fitting folds) and validation AUC per fold."""
-    out = []
-    labelled = scores.join(rows.select(KEY, LABEL), KEY)
-    for item in fitted:
-        f = item["fold"]
+    labelled = cut_lineage(scores.join(rows.select(KEY, LABEL), KEY))
+
+    def aucs(f: int) -> dict:
         fit_rows = rows.where(F.col("fold").isNotNull() & (F.col("fold") != f))
-        train_auc = auc_value(item["score"](fit_rows), LABEL, "score")
+        train_auc = auc_value(fitted[f]["score"](fit_rows), LABEL, "score")
         valid_auc = auc_value(labelled.where(F.col("fold") == f), LABEL, "score")
-        out.append({"fold": f, "train_auc": train_auc, "valid_auc": valid_auc})
-    return out
+        return {"fold": f, "train_auc": train_auc, "valid_auc": valid_auc}
+
+    return for_folds(len(fitted), aucs)
 
 
 def scored_output(scores: DataFrame) -> DataFrame:
@@ -476,7 +477,7 @@ def hyperparameter_search(applicants: DataFrame, trials: int = 6, k: int = 3, se
     for i, c in enumerate(cands):
         def make(c=c):
             return RandomForestClassifier(labelCol=LABEL, numTrees=c["trees"], maxDepth=c["depth"],
-                                          minInstancesPerNode=c["min_rows"], seed=seed, featureSubsetStrategy="sqrt")
+                                          minInstancesPerNode=c["min_rows"], seed=seed, featureSubsetStrategy="sqrt", cacheNodeIds=True)
         scores, _ = oof_scores(prepared, KEY, LABEL, "fold", make, k, positive_probability)
         j = scores.join(prepared.select(KEY, LABEL), KEY)
         p = F.least(F.greatest(F.col("score"), F.lit(1e-15)), F.lit(1 - 1e-15))
