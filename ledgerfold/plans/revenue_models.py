@@ -58,7 +58,7 @@ def forecast(sessions: DataFrame, seed: int = 0) -> DataFrame:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assembler.transform(snaps.where(F.col("start_date") < F.lit(holdout)))
     valid = assembler.transform(snaps.where(F.col("start_date") == F.lit(holdout)))
-    model = RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, minInstancesPerNode=20, seed=seed).fit(train)
+    model = RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, minInstancesPerNode=20, seed=seed, cacheNodeIds=True).fit(train)
     fitted = model.transform(train)
     best_a = min(SHRINK_GRID, key=lambda a: (_rmse(fitted.withColumn("_p", F.col("prediction") * a), "_p"), a))
     scored_valid = model.transform(valid).withColumn("_p", F.greatest(F.col("prediction") * best_a, F.lit(0.0)))
@@ -100,11 +100,11 @@ def two_stage(sessions: DataFrame, seed: int = 0) -> DataFrame:
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         snaps.withColumn("row", F.concat_ws("|", "start_date", "full_visitor_id")).withColumn("fold", fold))
     scores, _ = oof_scores(
-        rows, "row", "buys", "fold", lambda: RandomForestClassifier(labelCol="buys", numTrees=60, maxDepth=6, seed=seed), VISITOR_FOLDS,
+        rows, "row", "buys", "fold", lambda: RandomForestClassifier(labelCol="buys", numTrees=60, maxDepth=6, seed=seed, cacheNodeIds=True), VISITOR_FOLDS,
         positive_probability)
     staged = cut_lineage(rows.drop("features").join(scores.select("row", F.col("score").alias("buy_probability")), "row"))
     second = VectorAssembler(inputCols=FEATURES + ["buy_probability"], outputCol="features").transform(staged)
-    reg = RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, seed=seed).fit(second.where("fold is not null"))
+    reg = RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, seed=seed, cacheNodeIds=True).fit(second.where("fold is not null"))
     out = reg.transform(second.where("fold is null"))
     return out.select("start_date", "full_visitor_id", "buy_probability",
                       F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"), "target")
@@ -123,7 +123,7 @@ def out_of_fold_revenue(snapshots: DataFrame, k: int = VISITOR_FOLDS, seed: int
         snapshots.withColumn("row", F.concat_ws("|", "start_date", "full_visitor_id"))
         .withColumn("fold", F.pmod(F.xxhash64("full_visitor_id"), F.lit(k)).cast("int")))
     scores, _ = oof_scores(
-        rows, "row", "target", "fold", lambda: RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, minInstancesPerNode=20, seed=seed), k,
+        rows, "row", "target", "fold", lambda: RandomForestRegressor(labelCol="target", numTrees=60, maxDepth=6, minInstancesPerNode=20, seed=seed, cacheNodeIds=True), k,
         lambda df: df.withColumn("score", F.greatest(F.col("prediction"), F.lit(0.0))))
     return rows.select("row", "start_date", "full_visitor_id", "target").join(scores.select("row", F.col("score").alias("prediction")), "row").drop("row")
 
