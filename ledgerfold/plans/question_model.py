@@ -19,6 +19,7 @@ from ledgerfold.functions.text import clean_basic, clean_tokens
 from ledgerfold.operators.metrics import threshold_f1
 from ledgerfold.operators.models import positive_probability
 from ledgerfold.plans.questions import encode_tokens, vocabulary
+from ledgerfold.session import cut_lineage
 from ledgerfold.sources.sinks import log_run, materialize, run_dir, write_csv
 from ledgerfold.sources.tables import Tables
 
@@ -38,7 +39,8 @@ def classify_questions(docs: DataFrame, labels: DataFrame, seed: int = 0, valid_
         F.when(F.col("label").isNull(), "unlabelled")
         .when(seeded_uniform(seed, "doc_id") < F.lit(valid_share), "valid").otherwise("train"),
     )
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18).transform(rows)
+    # Stored, as weighting, fitting and scoring would each clean all texts again.
+    tf = cut_lineage(HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18).transform(rows).drop("tokens"))
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2).fit(tf.where(F.col("split") == "train"))
     feats = idf.transform(tf)
     # Balanced class weights: the rare positive class counts as much as the
