@@ -13,8 +13,10 @@ only passages that hold up word run by word run are reported. Where that documen
 turns out to be another variant, a text that is more similar shares a run with
 this one which the first document lacks. The texts that hold such a run are
 compared next, each time with three times as many, until the place is covered or
-has no earlier holder left. Edits that no other text has end the search at once,
-so large groups of near copies are compared with few texts each.
+has no earlier holder left. A similar passage lacks few runs, so of the runs that
+the first document lacks only the rarest few around a place are looked up. Where
+no earlier text has them, the search ends at once. Large groups of near copies, or of
+texts with one common line, are thus compared with few texts each.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from ledgerfold.sources.tables import read_table
 MEMBERS_AT_ONCE = 2000
 #: Hash functions that must all agree before two texts are compared.
 FUNCTIONS = 3
+PASSAGE = ["doc_id", "source_id", "first_word", "end_word"]
 
 
 def verbatim_runs(length: int, needed: float, size: int) -> int:
@@ -159,21 +162,24 @@ def repeated_passages(
     shared_bits = spark.sparkContext.broadcast(entry_filter(shared.withColumnRenamed("key", "entry")))
     later = source.mapInArrow(index_of_shared, entry_type).join(shared, "key").where("doc_id != source_id")
     first = materialize(compared(source, later, size, length, needed, lacking=True), f"{folder}/compared")
-    results = first.where("key is null").drop("key")
+    results = first.where("key is null").select(PASSAGE)
 
-    lacking = first.where("key is not null").select("key", "doc_id", F.col("first_word").cast("int").alias("place"))
-    held = materialize(lacking.join(first_holders(lacking), "key"), f"{folder}/held")
+    lacking = first.where("key is not null").select(
+        "key", "doc_id", "version", "before", "after", F.col("first_word").cast("int").alias("place"), F.col("end_word").alias("runs"))
+    marked = materialize(lacking.join(first_holders(lacking), "key", "left"), f"{folder}/lacking")
+    held, unheld = marked.where("source_id is not null"), marked.where("source_id is null or source_id = doc_id")
     left = materialize(uncovered(held.where("doc_id != source_id").drop("source_id"), results, size), f"{folder}/left0")
     holders = held.join(left.select("key").distinct(), "key", "left_semi").select("key", F.col("doc_id").alias("source_id")).distinct()
     holders = materialize(
         holders.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("source_id"))), f"{folder}/holders")
     own = holders.withColumnRenamed("source_id", "doc_id")
-    left, tried, number = left.join(own, ["key", "doc_id"]), 0, 0
+    left = materialize(rarest(left.join(own, ["key", "doc_id"]), unheld, length, needed), f"{folder}/rarest")
+    tried, number = 0, 0
     while not (left := left.where(F.col("rank") > tried + 1)).isEmpty():
         number += 1
         following = holders.where((F.col("rank") > tried) & (F.col("rank") <= 3 * tried + 1)).drop("rank")
         wanted = left.join(following, "key").where("source_id < doc_id")
-        more = materialize(compared(source, wanted, size, length, needed), f"{folder}/passages{number}").drop("key")
+        more = materialize(compared(source, wanted, size, length, needed), f"{folder}/passages{number}").select(PASSAGE)
         results, tried = results.unionAll(more), 3 * tried + 1
         left = materialize(uncovered(left, more, size), f"{folder}/left{number}")
     return results.distinct() if number else results
@@ -185,6 +191,39 @@ def first_holders(entries: DataFrame) -> DataFrame:
     return ends.where("source_id != last").drop("last")
 
 
+def rarest(keys: DataFrame, unheld: DataFrame, length: int, needed: float) -> DataFrame:
+    """The ``keys`` that must be looked up to find every similar passage.
+
+    Of ``length`` runs in a row a similar passage lacks at most ``length`` - ``needed``. One more than
+    that, whichever they are, include one that it has. The ``unheld`` runs, which no earlier
+    text has, come first and then those with few earlier holders (a low ``rank``).
+    """
+    most = int(length - needed)
+    alone = unheld.groupBy("version", "doc_id").agg(F.collect_set("place").alias("unheld"))
+    own = F.sort_array(F.collect_set(F.struct("rank", "place", "key", "before", "after")))
+    texts = keys.groupBy("version", "doc_id", "runs").agg(own.alias("keys")).join(alone, ["version", "doc_id"], "left")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, runs, own, alone in zip(*(column.to_pylist() for column in batch.columns)):
+                rarer = np.zeros(runs, dtype=np.int64)
+                rarer[alone or []] = 1
+                for k in own:
+                    place = k["place"]
+                    start = np.arange(max(place - length + 1, 0), min(place, runs - length) + 1)
+                    sums = np.concatenate([[0], np.cumsum(rarer[start[0] : start[-1] + length])]) if len(start) else start
+                    near = (start <= k["before"]) | (start > k["after"] - length)
+                    if ((sums[length:] - sums[:-length] <= most) & near).any():
+                        rows.append((k["key"], doc_id, place, k["rank"]))
+                    rarer[place] = 1
+            columns = list(zip(*rows)) if rows else [()] * 4
+            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "doc_id", "place", "rank"])
+
+    return texts.select("doc_id", "runs", "keys", "unheld").mapInArrow(choose, "key long, doc_id long, place int, rank int").distinct()
+
+
 def uncovered(keys: DataFrame, found: DataFrame, key_words: int) -> DataFrame:
     """Rows of ``keys`` whose words lie in none of the ``found`` passages of their document."""
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("spans"))
@@ -195,7 +234,9 @@ def uncovered(keys: DataFrame, found: DataFrame, key_words: int) -> DataFrame:
 def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, needed: float, lacking: bool = False) -> DataFrame:
     """Passages around the ``wanted`` places that a document shares with the one named ``source_id``.
 
-    With ``lacking`` also the word runs near those places that the source lacks, each with its ``key``; passages have none."""
+    With ``lacking`` also the word runs near those places that the source lacks, each with its ``key``; passages have none.
+    Such a run comes with the next place ``before`` and ``after`` it and, as ``end_word``, the number of its text's runs.
+    Runs of one text and source share their ``version``, as several texts may have one id."""
     pairs = wanted.groupBy("doc_id", "source_id").agg(F.collect_set("place").alias("places"))
     pairs = materialize(pairs, f"{run_dir(source.sparkSession, 'compared_passages')}/pairs")
     # A source is compared with a bounded number of documents in one task.
@@ -223,7 +264,7 @@ def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, neede
                 elif len(runs):
                     found = runs[np.minimum(np.searchsorted(runs, own), len(runs) - 1)] == own
                     rows += [
-                        (doc_id, source_id, a, b + size - 1, None) for a, b in passages(found, length, needed)
+                        (doc_id, source_id, a, b + size - 1, *[None] * 4) for a, b in passages(found, length, needed)
                         if any(a <= place < b for place in places)
                     ]
                     if lacking:
@@ -232,14 +273,22 @@ def compared(source: DataFrame, wanted: DataFrame, size: int, length: int, neede
                         steps -= np.bincount(np.minimum(places + length, len(own)), minlength=len(own) + 1)
                         at = np.flatnonzero((np.cumsum(steps)[:-1] > 0) & ~found)
                         keys = mix(own[at] ^ np.uint64(source_id % 2**64), 41).view(np.int64)  # similar texts were compared with the same source
-                        rows += [(doc_id, source_id, a, a + size, k) for a, k in zip(at.tolist(), keys.tolist())]
-            columns = list(zip(*rows)) if rows else [()] * 5
+                        # Places beside the text stand for none.
+                        around = np.concatenate([[-1], np.sort(places), [len(own) + length]])
+                        next_one = np.searchsorted(around, at, side="right")
+                        whole = mix(own + np.arange(len(own), dtype=np.uint64), 42).sum(keepdims=True) ^ np.uint64(source_id % 2**64)
+                        version = int(whole.view(np.int64)[0])
+                        rows += [
+                            (doc_id, source_id, a, len(own), k, version, b, c)
+                            for a, k, b, c in zip(*(x.tolist() for x in (at, keys, around[next_one - 1], around[next_one])))
+                        ]
+            columns = list(zip(*rows)) if rows else [()] * 8
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "source_id", "first_word", "end_word", "key"])
+                [pa.array(c, pa.int64()) for c in columns], names=[*PASSAGE, "key", "version", "before", "after"])
 
     return (
         texts.repartition("source_id", "block").sortWithinPartitions("source_id", "block", F.col("places").isNotNull(), "doc_id")
-        .mapInArrow(compare, "doc_id long, source_id long, first_word long, end_word long, key long")
+        .mapInArrow(compare, "doc_id long, source_id long, first_word long, end_word long, key long, version long, before long, after long")
     )
 
 

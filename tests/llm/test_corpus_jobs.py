@@ -225,6 +225,23 @@ def test_every_edited_passage_is_found(spark):
     assert got == similar and len(similar) == 300
 
 
+def test_a_common_line_does_not_pair_all_its_texts(spark, monkeypatch):
+    """Texts made up for the test: one passage, then words of their own around a line that all but the first hold."""
+    passage, line = prose(70, 80), "this line stands in every one of them"
+    rows = [(0, f"{passage} {prose(700, 60)}")]
+    rows += [(i, f"{passage} {prose(700 + i, 12)} {line} {prose(800 + i, 60)}") for i in range(1, 61)]
+    pairs, compared = [], passages.compared
+
+    def counted(source, wanted, *args, **options):
+        pairs.append(wanted.select("doc_id", "source_id").distinct().count())
+        return compared(source, wanted, *args, **options)
+
+    monkeypatch.setattr(passages, "compared", counted)
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in found if r.end_word - r.first_word >= 80} == set(range(1, 61))
+    assert sum(pairs) <= 3 * len(rows)
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, no_docs):
     items = [(1, " ".join(prose(2, 120).split()[20:45])), (2, "ONE, two!"), (3, None), (4, ""), (5, prose(77, 30)), (1, "one")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
