@@ -41,8 +41,8 @@ NEEDED_PER_SPARE = 5
 #: Sets that may differ in so many members or more have segments enough to pass over some, and tolerate none.
 TOLERANT_BELOW = 8
 BLOCK_MEMBERS = 2_000_000
-#: Size in bits of the filter of shared index entries, 32 MB for inputs of every size.
-FILTER_BITS = 1 << 28
+#: Bits for each entry in the filter of shared index entries, and the most in all (32 MB). Every Python worker holds the filter.
+BITS_PER_ENTRY, FILTER_BITS = 32, 1 << 28
 
 
 @lru_cache(maxsize=None)
@@ -126,16 +126,17 @@ def index_entries(members: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
 
 def entry_filter(entries: DataFrame) -> np.ndarray:
     """Bits, eight to a byte, that are set for every ``entry`` and for few other numbers."""
-    place = F.shiftrightunsigned("entry", 1).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    size = min(FILTER_BITS, 1 << max(15, (BITS_PER_ENTRY * entries.count() - 1).bit_length()))
+    place = F.shiftrightunsigned("entry", 1).bitwiseAND(F.lit(size - 1)) + 1
     parts = entries.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    found = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    found = np.zeros(size // 8, dtype=np.uint8)
     for part, bits in parts.collect():
         found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
     return found
 
 
 def in_filter(found: np.ndarray, entry: np.ndarray) -> np.ndarray:
-    place = (entry.view(np.uint64) >> np.uint64(1) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    place = (entry.view(np.uint64) >> np.uint64(1) & np.uint64(8 * len(found) - 1)).astype(np.int64)
     return (found[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 

@@ -242,6 +242,14 @@ def test_a_common_line_does_not_pair_all_its_texts(spark, monkeypatch):
     assert sum(pairs) <= 3 * len(rows)
 
 
+def test_the_filter_of_shared_entries_grows_with_them(spark):
+    entries = spark.range(1000).select(F.xxhash64("id").alias("entry"))
+    found = jaccard.entry_filter(entries)
+    assert len(found) <= 8 * 1000
+    assert jaccard.in_filter(found, np.array([r.entry for r in entries.collect()])).all()
+    assert jaccard.in_filter(found, np.random.default_rng(1).integers(-2**63, 2**63, 10_000)).mean() < 0.1
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, no_docs):
     items = [(1, " ".join(prose(2, 120).split()[20:45])), (2, "ONE, two!"), (3, None), (4, ""), (5, prose(77, 30)), (1, "one")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
