@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.tokens import tokenizer_text, word_encoder
+from ledgerfold.llm.tokens import broadcast_vocabulary
 from ledgerfold.llm.words import id_and_text, text_chunks
 from ledgerfold.sources.tables import read_table
 
@@ -112,12 +112,12 @@ def pack_documents(
     """
     if window < 1 or window & (window - 1):
         raise ValueError("window must be a power of two")
-    definition = tokenizer_text(docs.sparkSession, tokenizer, tokenizer_dir)
+    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer, tokenizer_dir)
     names = [n for n in FIELDS if with_ids or n != "ids"]
     schema = ", ".join(c for c in SCHEMA.split(", ") if with_ids or c != "ids binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition.value)
+        encoder = vocabulary.value.encoder
         packer = Packer(TaskContext.get().partitionId(), window, max(step_tokens, window), pool_tokens)
         end = end_id.to_bytes(4, "little")
 

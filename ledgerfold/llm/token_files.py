@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerfold.llm.tokens import tokenizer_text, word_encoder
+from ledgerfold.llm.tokens import Vocabulary, broadcast_vocabulary
 from ledgerfold.llm.words import id_and_text, text_chunks
 from ledgerfold.sources.sinks import run_dir
 from ledgerfold.sources.tables import read_table
@@ -131,11 +131,11 @@ def token_counts(tokenised: DataFrame, width: int) -> DataFrame:
     return tokenised.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def tokenise(docs: DataFrame, definition: Broadcast, end_id: int, width: int) -> DataFrame:
+def tokenise(docs: DataFrame, vocabulary: Broadcast[Vocabulary], end_id: int, width: int) -> DataFrame:
     """``doc_id`` and ``ids``: little-endian unsigned integers of ``width`` bytes, closed by ``end_id``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(definition.value), end_id.to_bytes(4, "little")
+        encoder, end = vocabulary.value.encoder, end_id.to_bytes(4, "little")
         for chunk in text_chunks(batches):
             ids = [np.frombuffer(encoder.encode(t) + end, dtype="<u4").astype(f"<u{width}").tobytes() for t in chunk.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([chunk.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
@@ -154,9 +154,9 @@ def write_token_files(
     """
     spark = docs.sparkSession
     source = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("long"))
-    definition = tokenizer_text(spark, tokenizer, tokenizer_dir)
-    width = 2 if max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()) < 1 << 16 else 4
-    tokenise(source, definition, end_id, width).write.option("compression", "zstd").parquet(f"{folder}/unordered")
+    vocabulary = broadcast_vocabulary(spark, tokenizer, tokenizer_dir)
+    width = 2 if max(end_id, *Tokenizer.from_str(vocabulary.value.definition).get_vocab().values()) < 1 << 16 else 4
+    tokenise(source, vocabulary, end_id, width).write.option("compression", "zstd").parquet(f"{folder}/unordered")
     tokenised = spark.read.parquet(f"{folder}/unordered")
     counts = token_counts(tokenised, width).toPandas()  # one row for each id of the vocabulary at most
     ids, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from functools import cached_property
 from struct import pack
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -34,13 +35,6 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def tokenizer_text(spark: SparkSession, file: str, folder: str | None = None):
-    """A tokenizer file's content (a few MB), broadcast so that workers need no shared disk."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
-    with open(path, encoding="utf-8") as f:
-        return spark.sparkContext.broadcast(f.read())
-
-
 class WordEncoder:
     """Encode texts to little-endian unsigned 32-bit ids."""
 
@@ -96,7 +90,23 @@ class WordEncoder:
             return b"".join(map(known.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def word_encoder(definition: str) -> WordEncoder:
-    """One encoder for each worker process, so that tasks profit from the words of earlier ones."""
-    return WordEncoder(definition)
+class Vocabulary:
+    """A tokenizer file's content (a few MB) and the encoder that a worker process makes of it.
+
+    Sent to workers as a broadcast, so that they need no shared disk. The tasks of one job share the
+    encoder and profit from each other's words. When the process turns to another job it drops
+    the broadcast, and with it the encoder, which may hold some hundred megabytes.
+    """
+
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.definition)
+
+
+def broadcast_vocabulary(spark: SparkSession, file: str, folder: str | None = None) -> Broadcast[Vocabulary]:
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
+    with open(path, encoding="utf-8") as f:
+        return spark.sparkContext.broadcast(Vocabulary(f.read()))

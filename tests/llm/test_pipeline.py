@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from ledgerfold.llm import decontaminate
+from ledgerfold.llm.tokens import WordEncoder
 from tests.llm.test_corpus_jobs import prose
 
 
@@ -47,6 +50,17 @@ def test_every_stage(spark, folder):
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(texts)
 
 
+def test_workers_drop_the_token_encoder_with_the_job(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").repartition(8)
+    assert corpus_pipeline.pack(spark, docs, folder).count()
+
+    def encoders(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(type(x) is WordEncoder for x in gc.get_objects())])], names=["n"])
+
+    assert {r.n for r in docs.mapInArrow(encoders, "n long").collect()} == {0}
+
+
 def test_without_labels_nothing_is_rejected(spark, folder, tmp_path):
     spark.read.parquet(f"{folder}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
