@@ -46,6 +46,21 @@ def test_rows_of_one_label_and_no_rows(spark):
     assert fit_boosted(rows.limit(0), "id", "label").score(rows).agg(F.max("score")).first()[0] == 0.5
 
 
+def test_more_rounds_do_not_read_the_rows_again(spark):
+    rows, read = table(spark, lambda x, y, pick: pick.random() < x, 300), []
+    for rounds in (2, 5):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(label, seen=seen):
+            seen.add(1)
+            return label
+
+        model = fit_boosted(rows.withColumn("label", F.udf(counted, "double")("label")), "id", "label", most_rounds=rounds, patience=9)
+        assert len(model.watched_auc) == rounds
+        read.append(seen.value)
+    assert read[0] == read[1] > 0
+
+
 def test_every_applicant_gets_both_scores(spark, odd_dir, tmp_path):
     spark.conf.set(WORK_DIR_SETTING, str(tmp_path))
     try:
