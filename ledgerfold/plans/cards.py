merchant_dimension: count cards apart from the other merchant attributes

Symptom: 2.2 million transactions (0.05 GB) shuffled 178 MB and took 955 CPU seconds a GB for 25,001 merchants.
Evidence: a distinct count beside four most-frequent values made Spark shuffle 2.0 million merchant-card rows, each with four value maps (147 MB).
Fix: count distinct cards from two columns, roll up the rest once per merchant, and join the two by merchant; merchant_id is now read twice.
Effect: at 1 GB of input CPU 767 -> 392 s, shuffle 2.39 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.43 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 0 -> 243 MB; at 6 GB of input CPU 4250 -> 1401 s, shuffle 18.24 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.60 GB, longest task 49 -> 23 s, peak JVM execution memory of a task 0 -> 403 MB; with hot keys, at 1 GB of input CPU 741 -> 372 s, shuffle 2.50 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 0 -> 243 MB.

@@ -331,14 +331,18 @@ def card_rows_shuffle(spark: SparkSession, sf_dir: str, seed: int = 0) -> DataFr
 
 def merchant_rollup(tx: DataFrame) -> DataFrame:
     """One attribute row per merchant; conflicting attributes resolved by the
-    most frequent value (ties to the lowest)."""
+    most frequent value (ties to the lowest).
+
+    Cards are counted apart: beside a distinct count, Spark would keep and
+    shuffle every other aggregate per merchant and card.
+    """
     t = tx.where(F.col("merchant_id").isNotNull())
+    cards = t.groupBy("merchant_id").agg(F.count_distinct("card_id").alias("cards"))
     attrs = ["merchant_category_id", "subsector_id", "city_id", "state_id"]
     varies = [F.min(a) != F.max(a) for a in attrs]
     any_varies = varies[0] | varies[1] | varies[2] | varies[3]
-    return t.groupBy("merchant_id").agg(
+    merchants = t.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("card_id").alias("cards"),
         mode_lowest("merchant_category_id").alias("category"),
         mode_lowest("subsector_id").alias("subsector"),
         mode_lowest("city_id").alias("city"),
@@ -347,6 +351,9 @@ def merchant_rollup(tx: DataFrame) -> DataFrame:
         F.sum("purchase_amount").alias("amount_sum"),
         F.avg(F.when(F.col("authorized_flag") == "Y", 1.0).otherwise(0.0)).alias("authorized_share"),
     )
+    return merchants.join(cards, "merchant_id").select(
+        "merchant_id", "rows", "cards", "category", "subsector", "city", "state", "conflicting", "amount_sum", "authorized_share"
+    )
 
 
 def merchant_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:

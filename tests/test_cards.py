@@ -64,3 +64,26 @@ def test_histogram_constant_column(spark):
     rows = cards.equal_width_histogram(df, "v", 20).orderBy("bin").collect()
     assert rows[0]["count"] == 3 and sum(r["count"] for r in rows) == 3
     assert rows[5].lower == rows[5].upper == 2.0
+
+
+def test_merchant_attributes_are_not_kept_per_card(spark, sf_dir):
+    plan = cards.merchant_dimension(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    counted = [line for line in plan.splitlines() if "mode(" in line]
+    assert counted and not any("card_id" in line for line in counted)
+
+
+def test_merchant_rollup_with_nulls_and_repeats(spark):
+    columns = ("merchant_id string, card_id string, merchant_category_id int, subsector_id int, city_id int, state_id int, "
+               "purchase_amount double, authorized_flag string")
+    rows = [
+        ("a", "x", 2, 1, 1, None, 1.0, "Y"), ("a", "x", 2, 1, 1, None, 1.0, "Y"), ("a", None, 1, 1, 1, None, None, None),
+        ("a", "y", 1, 1, 1, None, 2.0, "N"), ("b", None, None, None, None, None, None, "Y"), (None, "x", 1, 1, 1, 1, 1.0, "Y"),
+        ("", "x", 3, None, 4, 5, 0.5, "Y"),
+    ]
+    found = cards.merchant_rollup(spark.createDataFrame(rows, columns)).orderBy("merchant_id").collect()
+    assert [tuple(r) for r in found] == [
+        ("", 1, 1, 3, None, 4, 5, 0, 0.5, 1.0),
+        ("a", 4, 2, 1, 1, 1, None, 1, 4.0, 0.5),
+        ("b", 1, 0, None, None, None, None, 0, None, 1.0),
+    ]
+    assert cards.merchant_rollup(spark.createDataFrame([], columns)).count() == 0
